@@ -11,8 +11,6 @@ write whose schema differs from the stored one.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +125,7 @@ def merge_upsert(
     partition_col: str,
     null_safe: bool = False,
     sort_by=None,
+    files_per_partition: int = 1,
 ) -> dict:
     """MERGE ``source`` into the Parquet table at ``path`` on ``keys`` (S11).
 
@@ -139,6 +138,11 @@ def merge_upsert(
     and a failed job leaves the target as it was.  ``partition_col`` must be
     part of the key so rows never move between partitions.  When one target
     row matches two source rows the merge fails before anything is written.
+
+    Rows are hash-distributed over an explicit number of writer tasks, so
+    many small partitions are written in parallel; ``files_per_partition``
+    spreads each partition over that many tasks (and files) for partitions
+    too large for one writer.
     """
     keys = list(keys)
     if partition_col not in keys:
@@ -167,11 +171,28 @@ def merge_upsert(
         inserted = ss.join(ts, _key_match(ss, ts, keys, null_safe), "left_anti").select(*cols)
         merged = kept.unionByName(updated).unionByName(inserted)
         stats = {"first_run": False}
-    (merged.repartition(partition_col).sortWithinPartitions(*writer_sort)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    distributed = distribute_for_write(merged, partition_col, writer_sort, files_per_partition)
+    (distributed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return stats
 
 
-def new_staging_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:8]}"
+def writer_tasks(spark: SparkSession) -> int:
+    """Number of writer tasks for a partitioned write: the shuffle width or the cluster's cores."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
+def distribute_for_write(df: DataFrame, partition_col: str, sort_cols, files_per_partition: int = 1) -> DataFrame:
+    """Send each table partition to ``files_per_partition`` writer tasks, sorted inside each file.
+
+    The task count is explicit, so adaptive execution keeps the writes
+    parallel instead of merging many small partitions into one writer.
+    """
+    spark = df.sparkSession
+    keys = [F.col(partition_col)]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.hash(*[F.col(c) for c in sort_cols]), F.lit(files_per_partition)))
+    return df.repartition(writer_tasks(spark), *keys).sortWithinPartitions(partition_col, *sort_cols)
+
+

@@ -42,10 +42,19 @@ class Warehouse:
         """Substitute a raw table (e.g. a copy that jobs append to)."""
         self._raw_override[feed] = df
 
+    def landing_path(self, feed: str) -> str:
+        """Folder that landed batches of ``feed`` are appended to."""
+        return self.path("raw", feed)
+
     def raw(self, feed: str) -> DataFrame:
+        """The raw table: the base files plus every batch landed into this warehouse."""
         if feed in self._raw_override:
             return self._raw_override[feed]
-        return read_raw(self.spark, self.raw_dir, feed)
+        base = read_raw(self.spark, self.raw_dir, feed)
+        landed = read_table(self.spark, self.landing_path(feed))
+        if landed is None:
+            return base
+        return base.unionByName(landed.select(*base.columns))
 
     def staged(self, feed: str, lineage: bool = False) -> DataFrame:
         df = stage(self.raw(feed), feed, lineage=lineage)

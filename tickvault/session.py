@@ -32,9 +32,17 @@ SESSION_SETTINGS = {
 }
 
 
+# In local mode, listing a table's partition folders on the driver is far
+# cheaper than a distributed listing job with one task per folder.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every transform of this package assumes."""
-    for key, value in SESSION_SETTINGS.items():
+    settings = dict(SESSION_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        settings.update(LOCAL_SETTINGS)
+    for key, value in settings.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
@@ -67,3 +75,33 @@ def _join(root: str, leaf: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + leaf
     return os.path.join(root, leaf)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Stages that run Python on executors (``mapInPandas``, grouped pandas
+    functions) import their functions from this package, so its source is
+    zipped and distributed with ``addPyFile``.  Clusters that install the
+    package on every node can skip this; it is then a no-op import check.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tickvault-pyfiles-")
+    archive = os.path.join(out_dir, "tickvault.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
