@@ -61,13 +61,18 @@ def field_expr(f: Field, elem: Column) -> Column:
     raise ValueError(f"unknown field kind {f.kind}")
 
 
-def typed_projection(records: DataFrame, spec: FeedSpec, lineage: bool = False) -> DataFrame:
-    """Project exploded records onto the spec's typed columns (P2)."""
+def typed_projection(records: DataFrame, spec: FeedSpec, lineage: bool = False, extra=None) -> DataFrame:
+    """Project exploded records onto the spec's typed columns (P2).
+
+    ``extra`` maps further column names to functions of the variant record.
+    """
     elem = F.col("elem")
     cols = [field_expr(f, elem).alias(f.name) for f in spec.fields]
     cols += [F.col("source"), F.col("ingestion_ts")]
     if lineage:
         cols += [F.col(c) for c in LINEAGE]
+    for name, fn in (extra or {}).items():
+        cols.append(fn(elem).alias(name))
     return records.select(*cols)
 
 
@@ -88,11 +93,11 @@ def statement_filter(df: DataFrame) -> DataFrame:
     )
 
 
-def stage(raw: DataFrame, spec: FeedSpec | str, lineage: bool = False) -> DataFrame:
+def stage(raw: DataFrame, spec: FeedSpec | str, lineage: bool = False, extra=None) -> DataFrame:
     """Staging view of one raw feed (P5 to P14)."""
     if isinstance(spec, str):
         spec = SPECS[spec]
-    typed = typed_projection(explode_records(raw), spec, lineage=lineage)
+    typed = typed_projection(explode_records(raw), spec, lineage=lineage, extra=extra)
     if spec.statement:
         return statement_filter(typed)
     return require_keys(typed, spec.require)
