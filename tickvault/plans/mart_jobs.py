@@ -46,6 +46,14 @@ FACT_COLUMNS = {
     "fact_market_quotes": M.FACT_MARKET_COLUMNS,
 }
 MARKET_MERGE_KEY = ("id", "date_key", "stock_price")
+
+# Reference SQL (DuckDB): the default-span calendar.
+DIM_DATE_BUILD_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date,
+       month(d) AS month, year(d) AS year, quarter(d) AS quarter,
+       isodow(d) AS day_of_week, isodow(d) >= 6 AS is_weekend
+FROM generate_series(TIMESTAMP '2013-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) AS t(d)
+"""
 MARKET_LATEST_KEY = ("id", "date_key")
 
 

@@ -35,6 +35,70 @@ FRESHNESS_RULES = {
 }
 
 
+# Reference SQL (DuckDB, raw tables registered as views under their names).
+# Each states its query's result by brute force, e.g. lateness by a
+# correlated EXISTS instead of the running minimum the Spark plan uses.
+RAW_LOAD_RUNS_SQL = """
+WITH raw AS (
+        SELECT 'company_profile' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM company_profile
+        UNION ALL SELECT 'stock_quotes' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM stock_quotes
+        UNION ALL SELECT 'price_changes' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM price_changes
+        UNION ALL SELECT 'shares_float' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM shares_float
+        UNION ALL SELECT 'income_stmt' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM income_stmt
+        UNION ALL SELECT 'balance_sheet_stmt' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM balance_sheet_stmt
+        UNION ALL SELECT 'cash_flow_stmt' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM cash_flow_stmt
+        UNION ALL SELECT 'company_dividends' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM company_dividends
+        UNION ALL SELECT 'earnings_reports' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM earnings_reports
+        UNION ALL SELECT 'stock_splits' AS feed, id, ingestion_ts, json_array_length(json_list) AS records FROM stock_splits
+), runs AS (
+    SELECT feed, ingestion_ts, count(*) AS row_count, CAST(sum(records) AS BIGINT) AS records,
+           min(id) AS min_id, max(id) AS max_id
+    FROM raw GROUP BY feed, ingestion_ts
+)
+SELECT r.feed, r.ingestion_ts, r.row_count, r.records, r.min_id, r.max_id,
+       EXISTS (SELECT 1 FROM raw x
+               WHERE x.feed = r.feed AND x.ingestion_ts > r.ingestion_ts AND x.id < r.max_id) AS landed_late
+FROM runs r
+"""
+
+RAW_HIGH_WATER_MARKS_SQL = """
+WITH raw AS (
+        SELECT 'company_profile' AS feed, id, ingestion_ts FROM company_profile
+        UNION ALL SELECT 'stock_quotes' AS feed, id, ingestion_ts FROM stock_quotes
+        UNION ALL SELECT 'price_changes' AS feed, id, ingestion_ts FROM price_changes
+        UNION ALL SELECT 'shares_float' AS feed, id, ingestion_ts FROM shares_float
+        UNION ALL SELECT 'income_stmt' AS feed, id, ingestion_ts FROM income_stmt
+        UNION ALL SELECT 'balance_sheet_stmt' AS feed, id, ingestion_ts FROM balance_sheet_stmt
+        UNION ALL SELECT 'cash_flow_stmt' AS feed, id, ingestion_ts FROM cash_flow_stmt
+        UNION ALL SELECT 'company_dividends' AS feed, id, ingestion_ts FROM company_dividends
+        UNION ALL SELECT 'earnings_reports' AS feed, id, ingestion_ts FROM earnings_reports
+        UNION ALL SELECT 'stock_splits' AS feed, id, ingestion_ts FROM stock_splits
+), feeds(feed) AS (VALUES ('company_profile'), ('stock_quotes'), ('price_changes'), ('shares_float'), ('income_stmt'), ('balance_sheet_stmt'), ('cash_flow_stmt'), ('company_dividends'), ('earnings_reports'), ('stock_splits'))
+SELECT f.feed,
+       count(r.id) AS row_count,
+       count(DISTINCT r.ingestion_ts) AS runs,
+       max(r.ingestion_ts) AS max_ingestion_ts,
+       max(r.id) AS max_id,
+       (SELECT count(*) FROM raw a
+        WHERE a.feed = f.feed
+          AND EXISTS (SELECT 1 FROM raw b
+                      WHERE b.feed = a.feed AND b.ingestion_ts > a.ingestion_ts AND b.id < a.id)) AS late_rows
+FROM feeds f LEFT JOIN raw r ON r.feed = f.feed
+GROUP BY f.feed
+"""
+
+COMPANY_UNIVERSE_SQL = """
+WITH elems AS (
+    SELECT p.ingestion_ts, unnest(from_json(p.json_list, '["json"]')) AS elem FROM company_profile p
+), staged AS (
+    SELECT substr(nullif(json_extract_string(elem, '$.symbol'), ''), 1, 50) AS symbol, ingestion_ts FROM elems
+)
+SELECT symbol, min(ingestion_ts) AS first_seen, max(ingestion_ts) AS last_seen,
+       count(DISTINCT ingestion_ts) AS loads
+FROM staged WHERE symbol IS NOT NULL GROUP BY symbol
+"""
+
+
 def staged_feed(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
     """Staging view of one feed, contract-checked and published under its view name."""
     wh = Warehouse(spark, raw_dir)
