@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickvault.storage_levels import MEMORY_AND_DISK
+
 
 class SchemaDriftError(ValueError):
     """The new build's columns or types differ from the stored target's."""
@@ -153,7 +155,10 @@ def merge_upsert(
     if table_is_empty(target):
         merged = source.select(*cols)
         stats = {"first_run": True}
+        kept_source = None
     else:
+        kept_source = source.select(*cols).persist(MEMORY_AND_DISK)
+        source = kept_source
         target = target.select(*cols)
         touched = source.select(partition_col).distinct()
         t = target.join(touched, partition_col, "left_semi")
@@ -163,17 +168,28 @@ def merge_upsert(
         repeated = src.groupBy(*keys).count().filter("count > 1").drop("count")
         rs, tt = repeated.alias("r"), t.alias("t")
         if rs.join(tt, _key_match(rs, tt, keys, null_safe), "left_semi").limit(1).count():
+            kept_source.unpersist()
             raise MergeConflictError("a target row matches more than one source row")
-        ts, ss = t.alias("t"), source.alias("s")
-        cond = _key_match(ts, ss, keys, null_safe)
-        updated = ts.join(ss, cond, "inner").select(*[F.col(f"s.{c}").alias(c) for c in cols])
-        kept = ts.join(ss, cond, "left_anti").select(*cols)
-        inserted = ss.join(ts, _key_match(ss, ts, keys, null_safe), "left_anti").select(*cols)
-        merged = kept.unionByName(updated).unionByName(inserted)
+        # One full outer join: matched target rows take the source values,
+        # unmatched rows of either side pass through unchanged.
+        tp = t.select(*[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_t_hit"))
+        sp = source.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_s_hit"))
+        cond = None
+        for k in keys:
+            term = tp[f"_t_{k}"].eqNullSafe(sp[f"_s_{k}"]) if null_safe else (tp[f"_t_{k}"] == sp[f"_s_{k}"])
+            cond = term if cond is None else cond & term
+        joined = tp.join(sp, cond, "full_outer")
+        merged = joined.select(*[
+            F.when(F.col("_s_hit").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols
+        ])
         stats = {"first_run": False}
     distributed = distribute_for_write(merged, partition_col, writer_sort, files_per_partition)
-    (distributed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    try:
+        (distributed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+    finally:
+        if kept_source is not None:
+            kept_source.unpersist()
     return stats
 
 

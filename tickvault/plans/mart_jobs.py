@@ -207,13 +207,26 @@ def fact_market_quotes_upsert(spark, raw_dir, before="2024-01-01 00:00:00"):
     """Upsert the latest-only market snapshot over two runs (loads before ``before``, then all).
 
     The target is partitioned by day; a run rewrites only the days it
-    touches and keeps every other target row.
+    touches and keeps every other target row.  The three feeds are staged
+    once and kept (memory, spilling to disk) for both runs.
     """
+    from tickvault.operators.staging import stage
+    from tickvault.storage_levels import MEMORY_AND_DISK
+
     wh = Warehouse(spark, raw_dir)
     cut = F.lit(_ts(before))
-    early = {f: wh.raw(f).where(F.col("ingestion_ts") < cut) for f in ("stock_quotes", "price_changes", "shares_float")}
-    merge_market_fact(wh, market_latest_build(wh, early), keys=MARKET_LATEST_KEY, name="fact_market_quotes_upsert")
-    return merge_market_fact(wh, market_latest_build(wh), keys=MARKET_LATEST_KEY, name="fact_market_quotes_upsert")
+    feeds = ("stock_quotes", "price_changes", "shares_float")
+    staged = {f: stage(wh.raw(f), f, lineage=True).persist(MEMORY_AND_DISK) for f in feeds}
+    try:
+        early = {f: df.where(F.col("ingestion_ts") < cut) for f, df in staged.items()}
+        for inputs in (early, staged):
+            build = M.fact_market_quotes_latest(inputs["stock_quotes"], inputs["price_changes"],
+                                                inputs["shares_float"], wh.ids(), wh.run_ts)
+            out = merge_market_fact(wh, build, keys=MARKET_LATEST_KEY, name="fact_market_quotes_upsert")
+    finally:
+        for df in staged.values():
+            df.unpersist()
+    return out
 
 
 def lower_median_id(raw: DataFrame):

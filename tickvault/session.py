@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Raw feeds are compressed JSON text that is CPU-bound to parse, so split
+    # small inputs finer than the 4 MB default open cost would; inputs larger
+    # than one core's share are split by spark.sql.files.maxPartitionBytes as usual.
+    "spark.sql.files.openCostInBytes": "262144",
 }
 
 
