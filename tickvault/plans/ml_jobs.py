@@ -113,7 +113,14 @@ def company_ratio_clusters(spark, raw_dir, k: int = 4, seed: int = 7):
     feats = feats.select("id", "symbol", *[F.col(c).cast("double").alias(c) for c in RATIO_FEATURES]).cache()
     try:
         n = feats.count()
-        k_eff = max(1, min(k, n))
+        path = wh.path("marts", "company_ratio_clusters")
+        if n < 2:
+            # one company (or none) is its own cluster
+            single = feats.select("id", "symbol", F.lit(0).alias("cluster"), *RATIO_FEATURES,
+                                  F.lit(0.0).alias("distance"))
+            single.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+        k_eff = min(k, n)
         filled = [f"{c}_f" for c in RATIO_FEATURES]
         stages = [
             Imputer(inputCols=RATIO_FEATURES, outputCols=filled, strategy="median"),
@@ -131,7 +138,6 @@ def company_ratio_clusters(spark, raw_dir, k: int = 4, seed: int = 7):
             F.lit(0.0), lambda acc, x: acc + x,
         ))
         result = out.select("id", "symbol", F.col("cluster").cast("int"), *RATIO_FEATURES, dist.alias("distance"))
-        path = wh.path("marts", "company_ratio_clusters")
         result.write.mode("overwrite").parquet(path)
     finally:
         feats.unpersist()

@@ -31,6 +31,7 @@ class Warehouse:
         self.root = (root or scratch_dir(spark, "warehouse")).rstrip("/")
         self.run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self._raw_override: dict = {}
+        self._landed: dict = {}
         self._ids: IdMap | None = None
 
     # -- locations -----------------------------------------------------------
@@ -51,11 +52,17 @@ class Warehouse:
         if feed in self._raw_override:
             return self._raw_override[feed]
         base = read_raw(self.spark, self.raw_dir, feed)
-        landed = read_table(self.spark, self.landing_path(feed))
-        if landed is None:
+        if feed not in self._landed:
+            self._landed[feed] = read_table(self.spark, self.landing_path(feed)) is not None
+        if not self._landed[feed]:
             return base
+        landed = self.spark.read.parquet(self.landing_path(feed))
         return base.unionByName(landed.select(*base.columns))
 
+    def mark_landed(self, feed: str) -> None:
+        """Record that batches were appended to ``feed``'s landing folder."""
+        self._landed[feed] = True
+
     def staged(self, feed: str, lineage: bool = False) -> DataFrame:
         df = stage(self.raw(feed), feed, lineage=lineage)
         if not lineage:
