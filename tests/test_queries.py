@@ -81,3 +81,15 @@ def test_coverage_gaps_and_ttm_are_consistent(spark, sf001):
     for r in ttm:
         f = r.year * 4 + r.quarter
         assert all(not (g[0] == r.id and f - 3 <= g[1] * 4 + g[2] <= f) for g in gaps)
+
+
+def test_warehouse_rerun_appends_nothing(spark, data_root, tmp_dir):
+    from tickvault.plans.pipelines import refresh_warehouse
+    from tickvault.operators.quality import FACT_TABLES
+
+    sf = os.path.join(data_root, "sf0.001")
+    first = sorted(tuple(r) for r in refresh_warehouse(spark, sf, root=tmp_dir).collect())
+    counts = {t: spark.read.parquet(f"{tmp_dir}/marts/{t}").count() for t in FACT_TABLES}
+    second = sorted(tuple(r) for r in refresh_warehouse(spark, sf, root=tmp_dir).collect())
+    assert first == second and len(first) == 58
+    assert counts == {t: spark.read.parquet(f"{tmp_dir}/marts/{t}").count() for t in FACT_TABLES}

@@ -2,15 +2,51 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tickvault.operators.marts import DIM_COMPANY_COLUMNS
 from tickvault.operators.specs import SPECS
 from tickvault.operators.staging import publish_view
 from tickvault.operators.storage import replace_table
 from tickvault.plans.concurrency import run_all
-from tickvault.plans.mart_jobs import FACT_LAYOUT, build_dim_date, load_fact, merge_market_fact
+from tickvault.operators.storage import read_table
+from tickvault.plans.mart_jobs import FACT_LAYOUT, build_dim_date, load_fact, merge_market_fact, read_market_fact
 from tickvault.plans.quality_jobs import store_failures
 from tickvault.plans.warehouse import Warehouse
-from tickvault.sources.raw import RAW_FEEDS
+from tickvault.sources.raw import MARKET_FEEDS, RAW_FEEDS
+
+
+def market_marks(wh: Warehouse) -> list:
+    """Row count, largest id and newest load time of each market raw table (one small aggregate each)."""
+    parts = [
+        wh.raw(feed).agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"),
+                         F.max("ingestion_ts").alias("max_ingestion_ts")).select(F.lit(feed).alias("feed"), "*")
+        for feed in MARKET_FEEDS
+    ]
+    return sorted(tuple(r) for r in reduce(DataFrame.unionByName, parts).collect())
+
+
+def merge_market_if_changed(wh: Warehouse) -> DataFrame:
+    """Merge the market snapshot unless its three raw tables are unchanged since the last merge.
+
+    The marks of the raw tables the last merge read are stored with the
+    warehouse; when they are the same, there is nothing new to merge and the
+    stored snapshot is returned as it is.
+    """
+    marks_path = wh.path("_meta", "market_marks")
+    target = wh.path("marts", "fact_market_quotes")
+    current = market_marks(wh)
+    stored = read_table(wh.spark, marks_path)
+    if stored is not None and read_table(wh.spark, target) is not None:
+        if sorted(tuple(r) for r in stored.collect()) == current:
+            return read_market_fact(wh.spark, target)
+    out = merge_market_fact(wh, wh.fact("fact_market_quotes"))
+    wh.spark.createDataFrame(current, "feed string, rows bigint, max_id bigint, max_ingestion_ts timestamp_ntz") \
+        .write.mode("overwrite").parquet(marks_path)
+    return out
 
 
 def run_warehouse(wh: Warehouse):
@@ -20,7 +56,9 @@ def run_warehouse(wh: Warehouse):
     extended (a first run when absent) and read back before any fact uses
     it; both dimensions are replaced; the six append facts load rows above
     their targets' load-time marks (a changed schema is refused); the market
-    snapshot is merged; finally all tests run and store their failing rows.
+    snapshot is merged when its raw tables changed; finally all tests run and
+    store their failing rows.  A second run with no new raw rows appends and
+    merges nothing, so its report equals the first.
     """
     for feed in RAW_FEEDS:
         publish_view(wh.staged(feed), SPECS[feed].view)
@@ -34,7 +72,7 @@ def run_warehouse(wh: Warehouse):
     tasks = {
         "dim_date": lambda: build_dim_date(wh),
         "dim_company": dim_company,
-        "fact_market_quotes": lambda: merge_market_fact(wh, wh.fact("fact_market_quotes")),
+        "fact_market_quotes": lambda: merge_market_if_changed(wh),
     }
     for name in FACT_LAYOUT:
         tasks[name] = (lambda n: (lambda: load_fact(wh, n)))(name)
