@@ -93,3 +93,19 @@ def test_warehouse_rerun_appends_nothing(spark, data_root, tmp_dir):
     second = sorted(tuple(r) for r in refresh_warehouse(spark, sf, root=tmp_dir).collect())
     assert first == second and len(first) == 58
     assert counts == {t: spark.read.parquet(f"{tmp_dir}/marts/{t}").count() for t in FACT_TABLES}
+
+
+def test_run_duplicate_records_brute_force(spark, sf001):
+    import json
+    from collections import Counter
+
+    got = {(r.feed, r.ingestion_ts): (r.records, r.distinct_records, r.duplicate_records)
+           for r in S.run_duplicate_records(spark, sf001).collect()}
+    raw = read_raw(spark, sf001, "company_dividends").collect()
+    runs = {}
+    for r in raw:
+        runs.setdefault(r.ingestion_ts, Counter()).update(
+            json.dumps(e, sort_keys=True) for e in json.loads(r.json_list))
+    for ts, c in runs.items():
+        total, distinct = sum(c.values()), len(c)
+        assert got[("company_dividends", ts)] == (total, distinct, total - distinct)

@@ -384,3 +384,22 @@ def feed_symbol_coverage(spark, raw_dir):
         "first_date_key",
         "last_date_key",
     )
+
+
+def run_duplicate_records(spark, raw_dir):
+    """Per raw feed and load run: records, distinct records and records repeated within the run.
+
+    Market-wide calendar responses repeat records that per-symbol responses
+    of the same run already carry; this sizes those repeats before they reach
+    the facts.  Records compare by parsed value: the variant form orders
+    object keys, so its JSON text is canonical.  One aggregation per
+    (feed, run, record) with map-side combining, then one per run.
+    """
+    configure(spark)
+    records = explode_all_feeds({feed: read_raw(spark, raw_dir, feed) for feed in RAW_FEEDS})
+    per_record = records.groupBy("feed", "ingestion_ts", "element").agg(F.count(F.lit(1)).alias("_n"))
+    return per_record.groupBy("feed", "ingestion_ts").agg(
+        F.sum("_n").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("duplicate_records"),
+    )
