@@ -37,6 +37,25 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame | None:
+    """Only the given partitions of a table partitioned by ``column`` (None when none exists).
+
+    The partition folders are addressed by one glob, so only they are
+    listed: a daily job touching two days of a table with years of day
+    folders lists two folders, not all of them.
+    """
+    values = sorted({str(v) for v in values if v is not None})
+    if not values:
+        return None
+    pattern = f"{path.rstrip('/')}/{column}={{{','.join(values)}}}"
+    try:
+        return spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def table_is_empty(df: DataFrame | None) -> bool:
     return df is None or df.isEmpty()
 
@@ -150,18 +169,16 @@ def merge_upsert(
     if partition_col not in keys:
         raise ValueError("the partition column must be part of the merge key")
     cols = source.columns
-    target = read_table(spark, path)
     writer_sort = list(sort_by or keys)
-    if table_is_empty(target):
-        merged = source.select(*cols)
-        stats = {"first_run": True}
-        kept_source = None
+    kept_source = source.select(*cols).persist(MEMORY_AND_DISK)
+    source = kept_source
+    touched = [r[0] for r in source.select(partition_col).distinct().collect()]
+    t = read_partitions(spark, path, partition_col, touched)
+    if t is None:
+        merged = source
+        stats = {"inserted_only": True}
     else:
-        kept_source = source.select(*cols).persist(MEMORY_AND_DISK)
-        source = kept_source
-        target = target.select(*cols)
-        touched = source.select(partition_col).distinct()
-        t = target.join(touched, partition_col, "left_semi")
+        t = t.withColumn(partition_col, F.col(partition_col).cast(source.schema[partition_col].dataType)).select(*cols)
         # A target row matching two source rows means a repeated source key that
         # exists in the target: find such keys before touching anything.
         src = source if null_safe else source.dropna(subset=keys)
@@ -182,14 +199,13 @@ def merge_upsert(
         merged = joined.select(*[
             F.when(F.col("_s_hit").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols
         ])
-        stats = {"first_run": False}
+        stats = {"inserted_only": False}
     distributed = distribute_for_write(merged, partition_col, writer_sort, files_per_partition)
     try:
         (distributed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
     finally:
-        if kept_source is not None:
-            kept_source.unpersist()
+        kept_source.unpersist()
     return stats
 
 
