@@ -13,6 +13,7 @@ from tickvault.operators.storage import replace_table
 from tickvault.plans.concurrency import run_all
 from tickvault.plans.mart_jobs import FACT_LAYOUT, build_dim_date, load_fact, merge_market_fact
 from tickvault.plans.warehouse import Warehouse
+from tickvault.storage_levels import MEMORY_AND_DISK
 
 
 def build_marts(wh: Warehouse, check_calendar: bool = False) -> dict:
@@ -72,14 +73,24 @@ def test_table_name(test: Q.Test) -> str:
 
 
 def store_failures(wh: Warehouse, tables: dict, tests=Q.WAREHOUSE_TESTS) -> DataFrame:
-    """Run the tests, overwrite each test's failing rows as its own table, report counts (C7)."""
+    """Run the tests, overwrite each test's failing rows as its own table, report counts (C7).
+
+    Each mart is read by several tests, so the marts are kept (memory,
+    spilling to disk) for the duration of the suite and scanned from storage
+    once.
+    """
+    kept = {name: df.persist(MEMORY_AND_DISK) for name, df in tables.items()}
 
     def run(test):
         path = wh.path("tests", test_table_name(test))
-        Q.failing_rows(test, tables).write.mode("overwrite").parquet(path)
+        Q.failing_rows(test, kept).write.mode("overwrite").parquet(path)
         return wh.spark.read.parquet(path).count()
 
-    counts = run_all({t.name: (lambda t=t: run(t)) for t in tests})
+    try:
+        counts = run_all({t.name: (lambda t=t: run(t)) for t in tests})
+    finally:
+        for df in kept.values():
+            df.unpersist()
     rows = [(t.name, t.table, int(counts[t.name])) for t in tests]
     report = wh.spark.createDataFrame(rows, "test_name string, table_name string, failures bigint")
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
