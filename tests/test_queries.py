@@ -109,3 +109,18 @@ def test_run_duplicate_records_brute_force(spark, sf001):
     for ts, c in runs.items():
         total, distinct = sum(c.values()), len(c)
         assert got[("company_dividends", ts)] == (total, distinct, total - distinct)
+
+
+def test_refresh_market_ends_equal_to_one_build_and_reruns_change_nothing(spark, data_root, tmp_dir):
+    from tickvault.plans.warehouse import Warehouse
+
+    sf = os.path.join(data_root, "sf0.001")
+    report = I.refresh_market(spark, sf, root=tmp_dir).collect()
+    assert len(report) == len({(r.run_ts, r.test_name) for r in report})
+    assert {r.test_name for r in report} == {t.name for t in I.MARKET_TESTS}
+    final = MJ.read_market_fact(spark, f"{tmp_dir}/marts/fact_market_quotes_upsert").drop("created_at")
+    again = Warehouse(spark, sf, root=tmp_dir)
+    expected = MJ.market_latest_build(again).drop("created_at")
+    assert rows_of(final) == rows_of(expected)
+    log = I.read_fetch_log(spark, sf).where("feed in ('stock_quotes', 'price_changes', 'shares_float')")
+    assert I.land(again, log).count() == 0
