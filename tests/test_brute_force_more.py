@@ -187,3 +187,24 @@ def test_two_run_append_misses_only_late_runs(spark, sf001):
     mark = max(r.ingestion_ts for r in raw if r.id <= median)
     kept = {r.ingestion_ts for r in raw if r.id <= median or r.ingestion_ts > mark}
     assert out.count() == full.where(full.ingestion_ts.isin(list(kept))).count()
+
+
+@pytest.mark.parametrize("name,feed", [("fact_dividends", "company_dividends"), ("fact_earnings", "earnings_reports")])
+def test_latest_only_load_over_two_runs(spark, sf001, tmp_dir, name, feed):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tickvault.operators.latest import latest_per_key
+    from tickvault.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, sf001, root=tmp_dir)
+    raw = wh.raw(feed)
+    MJ.load_fact_latest(wh, name, raw.where(F.col("ingestion_ts") < F.lit(dt.datetime(2023, 1, 1))))
+    from tests.helpers import rows_of
+
+    out = rows_of(MJ.load_fact_latest(wh, name, raw).drop("created_at"))
+    again = rows_of(MJ.load_fact_latest(wh, name, raw).drop("created_at"))
+    keys = list(MJ.LATEST_KEYS[name])
+    expected = latest_per_key(wh.fact(name, lineage=True), keys).select(*MJ.FACT_COLUMNS[name])
+    assert out == rows_of(expected.drop("created_at")) == again

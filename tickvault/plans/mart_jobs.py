@@ -258,6 +258,52 @@ def fact_append_incremental(spark, raw_dir):
     return load_fact(wh, "fact_earnings", run2)
 
 
+# Tested key of each append fact: the opt-in latest-only load keeps one row per key.
+LATEST_KEYS = {
+    "fact_dividends": ("id", "date_key"),
+    "fact_splits": ("id", "date_key"),
+    "fact_earnings": ("id", "date_key", "last_updated"),
+    "fact_income_statement": ("id", "year", "quarter"),
+    "fact_balance_sheet": ("id", "year", "quarter"),
+    "fact_cash_flow": ("id", "year", "quarter"),
+}
+STATEMENT_FACTS = ("fact_income_statement", "fact_balance_sheet", "fact_cash_flow")
+
+
+def load_fact_latest(wh: Warehouse, name: str, raw=None, path: str | None = None) -> DataFrame:
+    """Opt-in load of an append fact keeping one row per tested key: the newest load replaces the stored row.
+
+    Each build is reduced to its latest load per key (greatest ingestion_ts,
+    then raw id, then array position) and upserted on the key, NULLs
+    matching NULLs.  Statements are partitioned by fiscal year and
+    corporate actions by the year of ``date_key``, both derived from the
+    key, so an upsert rewrites only the years it touches.  ``raw`` replaces
+    the feed's raw table for this build (e.g. a subset of runs).
+    """
+    from tickvault.operators.staging import stage
+
+    feed = {"fact_dividends": "company_dividends", "fact_earnings": "earnings_reports",
+            "fact_splits": "stock_splits", "fact_income_statement": "income_stmt",
+            "fact_balance_sheet": "balance_sheet_stmt", "fact_cash_flow": "cash_flow_stmt"}[name]
+    builders = {"fact_dividends": M.fact_dividends, "fact_earnings": M.fact_earnings, "fact_splits": M.fact_splits,
+                "fact_income_statement": M.fact_income_statement, "fact_balance_sheet": M.fact_balance_sheet,
+                "fact_cash_flow": M.fact_cash_flow}
+    staged = stage(raw if raw is not None else wh.raw(feed), feed, lineage=True)
+    fact = builders[name](staged, wh.ids(), wh.run_ts, lineage=True)
+    keys = list(LATEST_KEYS[name])
+    if name in STATEMENT_FACTS:
+        fact = fact.where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
+        part, extra = "year", []
+    else:
+        part, extra = "key_year", [(F.col("date_key") / 10000).cast("int").alias("key_year")]
+    latest = latest_per_key(fact, keys).select(*FACT_COLUMNS[name], *extra)
+    path = path or wh.path("marts", f"{name}_latest")
+    merge_upsert(wh.spark, latest, path, keys=keys + ([] if part in keys else [part]), partition_col=part,
+                 null_safe=True, sort_by=[k for k in keys if k != part])
+    out = wh.spark.read.parquet(path)
+    return out.withColumn(part, F.col(part).cast("int")).select(*FACT_COLUMNS[name])
+
+
 def income_statement_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
     """Keep one income statement per (id, year, quarter), the latest load replacing earlier ones.
 
@@ -265,18 +311,9 @@ def income_statement_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00")
     partitioned by fiscal year; restated figures end with their newest values.
     """
     wh = Warehouse(spark, raw_dir)
-    from tickvault.operators.staging import stage
-
     raw = wh.raw("income_stmt")
-    cols = M.FACT_INCOME_COLUMNS
-    path = wh.path("marts", "fact_income_statement_latest")
-    for run_raw in (raw.where(F.col("ingestion_ts") < F.lit(_ts(before))), raw):
-        fact = M.fact_income_statement(stage(run_raw, "income_stmt", lineage=True), wh.ids(), wh.run_ts, lineage=True)
-        latest = M.latest_statement_rows(fact).select(*cols)
-        merge_upsert(spark, latest, path, keys=["id", "year", "quarter"], partition_col="year",
-                     sort_by=["id", "quarter"])
-    out = spark.read.parquet(path)
-    return out.withColumn("year", F.col("year").cast("int")).select(*cols)
+    load_fact_latest(wh, "fact_income_statement", raw.where(F.col("ingestion_ts") < F.lit(_ts(before))))
+    return load_fact_latest(wh, "fact_income_statement", raw)
 
 
 def fact_table_layout(spark, raw_dir):
