@@ -144,11 +144,16 @@ def merge_market_fact(wh: Warehouse, build: DataFrame, keys=MARKET_MERGE_KEY, na
     """Merge a market snapshot build into its day-partitioned target."""
     path = wh.path("marts", name)
     merge_upsert(wh.spark, build, path, keys=keys, partition_col="date_key", sort_by=["id"])
-    return read_market_fact(wh.spark, path)
+    return read_market_fact(wh.spark, path, like=build)
 
 
-def read_market_fact(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_market_fact(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The stored market snapshot; empty (with ``like``'s columns) when no day has been written."""
+    df = read_table(spark, path)
+    if df is None:
+        if like is None:
+            raise FileNotFoundError(f"no market snapshot at {path}")
+        return like.select(*M.FACT_MARKET_COLUMNS).limit(0)
     return df.withColumn("date_key", F.col("date_key").cast("int")).select(*M.FACT_MARKET_COLUMNS)
 
 
@@ -300,7 +305,9 @@ def load_fact_latest(wh: Warehouse, name: str, raw=None, path: str | None = None
     path = path or wh.path("marts", f"{name}_latest")
     merge_upsert(wh.spark, latest, path, keys=keys + ([] if part in keys else [part]), partition_col=part,
                  null_safe=True, sort_by=[k for k in keys if k != part])
-    out = wh.spark.read.parquet(path)
+    out = read_table(wh.spark, path)
+    if out is None:
+        return latest.select(*FACT_COLUMNS[name]).limit(0)
     return out.withColumn(part, F.col(part).cast("int")).select(*FACT_COLUMNS[name])
 
 

@@ -31,6 +31,9 @@ from tickvault.sources.raw import RAW_SCHEMA
 
 DEDUP_COLUMNS = ["symbol", "quote_ts", "date_key", "stock_price", "trading_volume", "ingestion_ts", "copies"]
 VOLUME_COLUMNS = ["exchange_code", "window_start", "quotes", "symbols", "volume"]
+DEDUP_SCHEMA = ("symbol string, quote_ts timestamp_ntz, date_key int, stock_price decimal(20,2), "
+                "trading_volume bigint, ingestion_ts timestamp_ntz, copies bigint")
+VOLUME_SCHEMA = "exchange_code string, window_start timestamp_ntz, quotes bigint, symbols bigint, volume bigint"
 
 
 def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -134,16 +137,18 @@ def stream_quote_dedup(raw: DataFrame, target: str, checkpoint: str, volume_targ
 
 
 def read_dedup(spark: SparkSession, target: str) -> DataFrame:
+    """The deduplicated quotes (empty when the stream has produced none)."""
     df = read_table(spark, target)
     if df is None:
-        return None
+        return spark.createDataFrame([], DEDUP_SCHEMA)
     return df.withColumn("date_key", F.col("date_key").cast("int")).select(*DEDUP_COLUMNS)
 
 
 def read_volume(spark: SparkSession, target: str) -> DataFrame:
+    """The daily exchange volume (empty when the stream has produced none)."""
     df = read_table(spark, target)
     if df is None:
-        return None
+        return spark.createDataFrame([], VOLUME_SCHEMA)
     return df.select(*VOLUME_COLUMNS)
 
 
