@@ -2,8 +2,8 @@
 
 All three avoid gathering an unbounded group into one task: top-k ranks
 inside salted sub-groups before the final ranking, the as-of lookup runs per
-company over a bounded history, and connected components propagate minimum
-labels over a bipartite graph with map-side aggregation.
+company over a bounded history, and connected components tie the nodes of a
+link to its smallest node instead of pairing them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.session import checkpoint_root
+from tickvault.operators.components import smallest_reachable
 
 
 def top_k_per_group(df: DataFrame, group_cols, order: list, k: int, salt_buckets: int = 32,
@@ -60,30 +60,21 @@ def as_of_lookup(left: DataFrame, right: DataFrame, by: str, on: str, right_cols
     return found.select(*[F.col(c) for c in l_cols], *[F.col(f"_match.{c}").alias(c) for c in right_cols])
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite graph ``(node, link)``: each node's smallest node in its component.
 
     ``node`` values are the vertices to group; ``link`` values (e.g. shared
-    identifiers) connect every node that carries them.  Instead of emitting
-    all node pairs per link, labels alternate between the two sides: a link
-    takes the minimum label of its nodes, a node the minimum of its links.
-    Both steps are ``groupBy(...).min`` (partial aggregation, skew-safe).
-    Labels are checkpointed each round to keep the plan short.
+    identifiers) connect every node that carries them.  Each node of a link is
+    tied to the link's smallest node, which keeps them connected without
+    emitting pairs; the resulting graph may have chains of any length.
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select("node", "link").distinct().checkpoint(eager=True)
-    labels = e.select("node").distinct().select("node", F.col("node").alias("label"))
-    for _ in range(max_iterations):
-        link_label = e.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        new = e.join(link_label, "link").groupBy("node").agg(F.min("label").alias("label"))
-        new = new.join(labels.withColumnRenamed("label", "old"), "node", "right").select(
-            "node", F.least(F.coalesce("label", "old"), F.col("old")).alias("label"), "old"
-        ).checkpoint(eager=True)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if not changed:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    carriers = edges.select("node", "link").distinct()
+    smallest = carriers.groupBy("link").agg(F.min("node").alias("b"))
+    found = smallest_reachable(carriers.join(smallest, "link").select(F.col("node").alias("a"), "b"))
+    return (
+        carriers.select("node").distinct().join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
 
 
 def rounded_quotient(numerator: Column, denominator: Column, precision: int, scale: int) -> Column:
