@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,28 +34,31 @@ from tickvault.llm.text_words import combine, mix, slices
 
 SAMPLES = 2
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 _CHUNK = re.compile("▁*[^▁\n]+|▁+|\n")
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces(NamedTuple):
-    """A vocabulary: texts by id, search hashes with ids and log-weights, and the first byte piece."""
+    """A vocabulary: texts by id, and the beginnings of all pieces by hash with the piece that ends there, if any."""
 
     texts: list[bytes]
     hashes: np.ndarray
-    ids: np.ndarray
+    ids: np.ndarray  # -1: only the beginning of longer pieces
     log_p: np.ndarray
-    longest: int
     first_byte: int
     log_byte: float
 
 
-def _hash_text(text: str) -> np.uint64:
-    h = np.zeros(1, np.uint64)
-    for c in text:
-        h = combine(h, np.array([ord(c)], np.uint64))
-    return h[0]
+def _prefix_hashes(names: list[str]) -> dict[str, np.uint64]:
+    """Hashes of all beginnings of some names."""
+    known = {"": np.zeros(1, np.uint64)}
+    for name in names:
+        for n in range(1, len(name) + 1):
+            if name[:n] not in known:
+                known[name[:n]] = combine(known[name[: n - 1]], np.array([ord(name[n - 1])], np.uint64))
+    del known[""]
+    return {name: h[0] for name, h in known.items()}
 
 
 def load_pieces(model_path: str) -> Pieces:
@@ -66,9 +70,11 @@ def load_pieces(model_path: str) -> Pieces:
     names = [model.id_to_piece(k) for k in range(size)]
     plain = [k for k in range(size) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
     weight = 1 / (10.0 + np.maximum(0.0, [-model.get_score(k) for k in plain]))
-    # Single letters close the vocabulary whatever their frequency.
     log_p = np.log(weight / weight.sum())
-    hashes = np.array([_hash_text(names[k]) for k in plain], np.uint64)
+    known = _prefix_hashes([names[k] for k in plain])
+    number = {names[k]: n for n, k in enumerate(plain)}
+    own = np.array([number.get(name, -1) for name in known])
+    hashes = np.fromiter(known.values(), np.uint64, len(known))
     order = np.argsort(hashes)
     first_byte = next(k for k in range(size) if model.is_byte(k))
     texts = [
@@ -76,7 +82,7 @@ def load_pieces(model_path: str) -> Pieces:
         for k, n in enumerate(names)
     ]
     return Pieces(
-        texts, hashes[order], np.array(plain, np.int32)[order], log_p[order], max(len(names[k]) for k in plain), first_byte,
+        texts, hashes[order], np.where(own >= 0, np.array(plain)[own], -1)[order], log_p[own][order], first_byte,
         float(log_p.min()) - 2,
     )
 
@@ -92,8 +98,8 @@ class Lattices:
         self.known: dict[str, int] = {}
         self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.first = np.zeros(1, np.int64)  # node -> its first edge
-        self.piece, self.source, self.target = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.log_q, self.upto = np.zeros(0), np.zeros(0)
+        self.piece, self.source, self.target = (np.zeros(0, np.int32) for _ in range(3))
+        self.log_q, self.upto = np.zeros(0, np.float32), np.zeros(0, np.float32)
 
     def learn(self, words: list[str]) -> None:
         p = self.pieces
@@ -101,23 +107,25 @@ class Lattices:
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
         word = np.repeat(np.arange(len(words)), size)
         left = np.repeat(np.cumsum(size), size) - np.arange(len(chars))
-        h, found = np.zeros(len(chars), np.uint64), []
-        here = np.arange(len(chars))
-        for n in range(1, p.longest + 1):
-            here = here[left[here] >= n]
-            h[here] = combine(h[here], chars[here + n - 1])
-            place = np.minimum(np.searchsorted(p.hashes, h[here]), len(p.hashes) - 1)
-            hit = p.hashes[place] == h[here]
-            found.append((here[hit], np.full(int(hit.sum()), n), p.ids[place[hit]], p.log_p[place[hit]]))
+        # Lengthen all beginnings of pieces letter by letter.
+        here, h, n, found = np.arange(len(chars)), np.zeros(len(chars), np.uint64), 0, []
+        while len(here):
+            h, n = combine(h, chars[here + n]), n + 1
+            place = np.minimum(np.searchsorted(p.hashes, h), len(p.hashes) - 1)
+            hit = p.hashes[place] == h
+            whole = hit & (p.ids[place] >= 0)
+            found.append((here[whole], np.full(int(whole.sum()), n), p.ids[place[whole]], p.log_p[place[whole]]))
             if n == 1:  # a character without a piece becomes its bytes; several bytes are stored as -1 - character
-                c = chars[here[~hit]].astype(np.int64)
+                c = chars[here[~whole]].astype(np.int64)
                 n_bytes = 1 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF)
-                found.append((here[~hit], np.ones(len(c), np.int64), np.where(c < 0x80, p.first_byte + c, -1 - c), n_bytes * p.log_byte))
+                found.append((here[~whole], np.ones(len(c), np.int64), np.where(c < 0x80, p.first_byte + c, -1 - c), n_bytes * p.log_byte))
+            more = hit & (left[here] > n)
+            here, h = here[more], h[more]
         source, length, piece, log_p = (np.concatenate(x) for x in zip(*found))
         # Sum what lies ahead of each node, from the ends of the words.
         ahead = np.zeros(len(chars) + len(words))
         node, to = source + word[source], source + word[source] + length
-        order = np.lexsort((node, left[source]))
+        order = np.argsort(left[source] * len(ahead) + node)
         node, to, piece, log_p, distance = node[order], to[order], piece[order], log_p[order], left[source][order]
         fence = np.searchsorted(distance, np.arange(1, int(distance.max(initial=0)) + 2))
         for a, b in zip(fence[:-1], fence[1:]):
@@ -127,7 +135,7 @@ class Lattices:
             total = np.add.reduceat(np.exp(value - np.repeat(top, np.diff(np.append(begin, b - a)))), begin)
             ahead[node[a:b][begin]] = top + np.log(total)
         log_q = np.minimum(log_p + ahead[to] - ahead[node], 0)
-        order = np.lexsort((-log_q, node))
+        order = np.argsort(node - np.exp(log_q) * 0.999)
         node, to, piece, log_q = node[order], to[order], piece[order], log_q[order]
         q = np.concatenate([[0], np.cumsum(np.exp(log_q))])
         base, edges = len(self.first) - 1, len(self.piece)
@@ -137,21 +145,20 @@ class Lattices:
         self.size = np.concatenate([self.size, size])
         self.first = np.concatenate([self.first, edges + first[1:]])
         self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
-        self.source, self.target = np.concatenate([self.source, base + node]), np.concatenate([self.target, base + to])
-        self.log_q = np.concatenate([self.log_q, log_q])
-        self.upto = np.concatenate([self.upto, q[1:] - q[first[node]]])
+        join = lambda old, new: np.concatenate([old, new.astype(old.dtype)])
+        self.source, self.target = join(self.source, base + node), join(self.target, base + to)
+        self.log_q, self.upto = join(self.log_q, log_q), join(self.upto, q[1:] - q[first[node]])
 
     def words_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts and the number of words in each."""
         cut = [_CHUNK.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = {w for words in cut for w in words}.difference(self.known)
+        new = set(chain.from_iterable(cut)).difference(self.known)
         if new:
-            self.learn(sorted(new))
+            self.learn(list(new))
         count = np.fromiter(map(len, cut), np.int64, len(cut))
-        get = self.known.__getitem__
-        return np.fromiter((k for words in cut for k in map(get, words)), np.int64, int(count.sum())), count
+        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, int(count.sum())), count
 
 
 def _uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -195,7 +202,7 @@ def _finish(lat, edge_at, value, seed, begin, branch, taken) -> _Way:
     place = np.flatnonzero(edge_at >= 0)
     edge = edge_at[place]
     text = np.searchsorted(begin, place, side="right") - 1
-    log_q = lat.log_q[edge]
+    log_q = lat.log_q[edge].astype(float)
     total = np.concatenate([[0.0], np.cumsum(log_q)])
     start = np.searchsorted(place, begin)
     before = total[:-1] - total[start[text]]
