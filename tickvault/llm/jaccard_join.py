@@ -115,33 +115,62 @@ def _full_sets(size: int):
     return run
 
 
-def _prefixes(classes: DataFrame, candidates: DataFrame, percent: int, limit: int) -> DataFrame:
-    """The stored part of each class's prefix: ``class, size, prefix`` (shingle and its place)."""
+def _cut_prefixes(percent: int):
+    """Order the shared shingles of each class and keep those whose place lies in its prefix."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, size, counted = batch.column("kept"), *(batch.column(c).to_numpy() for c in ("size", "n_counted"))
+            owner = np.repeat(np.arange(len(batch)), np.diff(kept.offsets.to_numpy()))
+            rest, n, shingle = (x.to_numpy(zero_copy_only=False) for x in kept.flatten().flatten())
+            order = np.lexsort((shingle.view(np.uint64), n, rest, owner))
+            owner, rest, shingle = owner[order], rest[order], shingle[order]
+            # Shingles that no other set has come first among the counted ones and are not in the list.
+            alone = counted - np.bincount(owner, ~rest, minlength=len(batch)).astype(np.int64)
+            place = alone[owner] + np.arange(len(owner)) - np.searchsorted(owner, np.arange(len(batch)))[owner]
+            inside = place < _prefix_size(size, percent)[owner]
+            prefix = pa.StructArray.from_arrays([pa.array(shingle[inside]), pa.array(place[inside])], ["shingle", "place"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("class"), batch.column("size"), lists(prefix, owner[inside], len(batch))],
+                ["class", "size", "prefix"],
+            )
+
+    return run
+
+
+def _prefixes(shared: DataFrame, percent: int) -> DataFrame:
+    """The part of each class's prefix that other classes share: ``class, size, prefix`` (shingle and its place).
+
+    ``shared`` has ``class, size, n_counted`` and ``kept``: shared shingles with the number of texts that have them, and
+    whether they come after the counted ones.
+    """
+    columns = ["class", "size"]
+    found = map_arrow(
+        shared.select(*columns, "n_counted", "kept"), _cut_prefixes(percent), columns,
+        "prefix array<struct<shingle:bigint,place:bigint>>",
+    )
+    return found.where("size(prefix) > 0")
+
+
+def _candidate_prefixes(classes: DataFrame, candidates: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Prefixes of the classes in the order that counts a share of all shingles."""
     shared = (
         candidates.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n"))
         .where("a < b").select("shingle", "n")
     )
-    # Counted shingles sort by how many texts have them; the others come later, by hash.  Hashes are unsigned.
-    counted = f"shingle >= 0 AND shingle < {limit}"
-    order = F.struct(
-        F.expr(f"NOT ({counted})").alias("rest"), F.expr(f"IF({counted}, n, shiftrightunsigned(shingle, 1))").alias("n"),
-        "shingle",
-    )
-    kept = candidates.join(shared, "shingle").groupBy("key").agg(F.array_sort(F.collect_set(order)).alias("kept"))
-    # Shingles that no other set has come first among the counted ones and are not in the list.
-    return (
-        classes.join(kept, "key")
-        .withColumn("alone", F.expr("n_counted - size(filter(kept, s -> NOT s.rest))"))
-        .withColumn("prefix_size", F.expr(f"size - CAST(ceil(size * {percent} / 100) AS BIGINT) + 1"))
-        .select(
-            "class", "size",
-            F.expr(
-                "filter(transform(kept, (s, i) -> struct(s.shingle AS shingle, alone + i AS place)), "
-                "s -> s.place < prefix_size)"
-            ).alias("prefix"),
-        )
-        .where("size(prefix) > 0")
-    )
+    counted = f"shingle >= 0 AND shingle < {limit}"  # hashes are unsigned
+    entry = F.expr(f"struct(NOT ({counted}) AS rest, IF({counted}, n, 0L) AS n, shingle)")
+    kept = candidates.join(shared, "shingle").groupBy("key").agg(F.collect_set(entry).alias("kept"))
+    return _prefixes(classes.join(kept, "key"), percent)
+
+
+def _full_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Prefixes of some sets in the order that counts all of their shingles."""
+    shingles = sets.select("class", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    entry = F.struct(F.lit(False).alias("rest"), "n", "shingle")
+    kept = shingles.join(shared, "shingle").groupBy("class", "size").agg(F.collect_list(entry).alias("kept"))
+    return _prefixes(kept.withColumn("n_counted", F.col("size")), percent)
 
 
 def _may_link(percent: int) -> F.Column:
@@ -162,29 +191,45 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _between_components(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes of different components that share a prefix shingle.
+def _links_to_hubs(spark: SparkSession, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between each group and the hub of every prefix shingle it has, and within groups to their first member."""
+    groups = prefixes.groupBy("size", "prefix").agg(F.min("class").alias("group"))
+    members = prefixes.join(groups, ["size", "prefix"]).select("class", "group")
+    entries = groups.select("group", "size", F.explode("prefix").alias("p")).select(
+        F.col("p.shingle").alias("shingle"), F.struct("group", "size", F.col("p.place").alias("place")).alias("a")
+    )
+    hubs = entries.groupBy("shingle").agg(F.min(F.struct("a.place", "a.group", "a.size")).alias("b"))
+    to_hub = (
+        entries.join(hubs, "shingle").where((F.col("a.group") != F.col("b.group")) & _may_link(percent))
+        .select(F.col("a.group").alias("group"), F.col("b.group").alias("b")).distinct()
+    )
+    pairs = members.join(to_hub, "group").select(F.col("class").alias("a"), "b").union(
+        members.where("class <> group").select("class", "group")
+    )
+    return stored(spark, _verified(pairs, sets, percent), "links-to-hubs")
+
+
+def _open_entries(prefixes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Prefix shingles through which a class may still link to another component.
 
-    ``entries``: ``shingle, place, size, class, component``.  An entry stays only if its place and the smallest place in
-    another component leave room for the threshold, so a shingle whose classes are all linked drops out whole.
+    Returns ``shingle`` and ``a`` (class, component, size, place).  An entry stays only if its place and the smallest
+    place in another component leave room for the threshold, so a shingle whose classes are all linked drops out whole.
     """
-    best = entries.groupBy("shingle", "component").agg(F.min("place").alias("place"))
-    first = best.groupBy("shingle").agg(F.min(F.struct("place", "component")).alias("first"))
+    entries = (
+        prefixes.join(components.withColumnRenamed("node", "class"), "class", "left")
+        .select("class", "size", F.coalesce("component", "class").alias("component"), F.explode("prefix").alias("p"))
+        .select("p.shingle", "p.place", "size", "class", "component")
+    )
+    best = entries.groupBy("shingle", "component").agg(F.min(F.struct("place", "component")).alias("best"))
+    first = best.groupBy("shingle").agg(F.min("best").alias("first"))
     second = (
         best.join(first, "shingle").where("component <> first.component")
-        .groupBy("shingle").agg(F.first("first").alias("first"), F.min("place").alias("second"))
-    )
-    left = (
-        entries.join(second, "shingle")
-        .where(
-            f"{percent} * (place + IF(component = first.component, second, first.place)) <= {100 - percent} * size"
-        )
-        .select("shingle", F.struct("class", "component", "size", "place").alias("a"))
+        .groupBy("shingle").agg(F.first("first").alias("first"), F.min("best").alias("second"))
     )
     return (
-        left.join(left.withColumnRenamed("a", "b"), "shingle")
-        .where((F.col("a.component") < F.col("b.component")) & _may_link(percent))
-        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
+        entries.join(second, "shingle").withColumn("other", F.expr("IF(component = first.component, second, first)"))
+        .where(f"{percent} * (place + other.place) <= {100 - percent} * size")
+        .select("shingle", F.struct("class", "component", "size", "place").alias("a"))
     )
 
 
@@ -214,7 +259,7 @@ def group_near_duplicates(
         texts.where("id IS NOT NULL"), _prefix_candidates(shingle_words, percent, np.uint64(limit)), [],
         "key bigint, shingle bigint",
     )
-    prefixes = stored(spark, _prefixes(classes, candidates, percent, limit), "shingle-prefixes")
+    prefixes = stored(spark, _candidate_prefixes(classes, candidates, percent, limit), "shingle-prefixes")
     sets = stored(
         spark,
         map_arrow(
@@ -223,30 +268,21 @@ def group_near_duplicates(
         ),
         "shingle-sets",
     )
-
-    groups = prefixes.groupBy("size", "prefix").agg(F.min("class").alias("group"))
-    members = stored(spark, prefixes.join(groups, ["size", "prefix"]).select("class", "group"), "prefix-groups")
-    entries = groups.select("group", "size", F.explode("prefix").alias("p")).select(
-        F.col("p.shingle").alias("shingle"), F.struct("group", "size", F.col("p.place").alias("place")).alias("a")
-    )
-    hubs = entries.groupBy("shingle").agg(F.min(F.struct("a.place", "a.group", "a.size")).alias("b"))
-    to_hub = (
-        entries.join(hubs, "shingle").where((F.col("a.group") != F.col("b.group")) & _may_link(percent))
-        .select(F.col("a.group").alias("group"), F.col("b.group").alias("b")).distinct()
-    )
-    pairs = members.join(to_hub, "group").select(F.col("class").alias("a"), "b").union(
-        members.where("class <> group").select("class", "group")
-    )
-    links = stored(spark, _verified(pairs, sets, percent), "links-to-hubs")
-    components = smallest_reachable(links)
-
-    placed = (
-        prefixes.join(components.withColumnRenamed("node", "class"), "class", "left")
-        .select("class", "size", F.coalesce("component", "class").alias("component"), F.explode("prefix").alias("p"))
-        .select("p.shingle", "p.place", "size", "class", "component")
+    links = _links_to_hubs(spark, prefixes, sets, percent)
+
+    # What may still link to another component is ordered anew by all of its shingles, which tells texts apart that
+    # differ from a common source in many small ways.
+    left = _open_entries(prefixes, smallest_reachable(links), percent).select("a.class").distinct()
+    left_sets = stored(spark, sets.join(left, "class"), "open-sets")
+    prefixes = stored(spark, _full_prefixes(left_sets, percent), "open-prefixes")
+    links = links.union(_links_to_hubs(spark, prefixes, left_sets, percent))
+    left = stored(spark, _open_entries(prefixes, smallest_reachable(links), percent), "open-entries")
+    pairs = (
+        left.join(left.withColumnRenamed("a", "b"), "shingle")
+        .where((F.col("a.component") < F.col("b.component")) & _may_link(percent))
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
     )
-    more = stored(spark, _verified(_between_components(placed, percent), sets, percent), "links-between")
-    components = smallest_reachable(links.union(more))
+    components = smallest_reachable(links.union(stored(spark, _verified(pairs, left_sets, percent), "links-between")))
 
     class_of = classes.select("key", "class").join(components.withColumnRenamed("node", "class"), "class", "left").select(
         "key", F.coalesce("component", "class").alias("component")
