@@ -22,8 +22,6 @@ from tickvault.session import checkpoint_root
 
 MAP_COLUMNS = ("company_id", "symbol", "created_at")
 
-# Up to this many map rows the map is broadcast to joins (about 100 bytes a row).
-BROADCAST_MAP_ROWS = 2_000_000
 
 
 class MapRebuildRefused(RuntimeError):
@@ -108,17 +106,12 @@ def write_extended_map(spark: SparkSession, staged_profile: DataFrame, path: str
 
 
 class IdMap:
-    """A stored id map and the checked decision whether joins may broadcast it."""
+    """A stored id map."""
 
-    def __init__(self, df: DataFrame, broadcast_rows: int = BROADCAST_MAP_ROWS):
+    def __init__(self, df: DataFrame):
         self.df = df
-        self.rows = df.count()
-        self.broadcastable = self.rows <= broadcast_rows
-
-    def side(self) -> DataFrame:
-        m = self.df.select("company_id", "symbol")
-        return F.broadcast(m) if self.broadcastable else m
 
     def attach(self, df: DataFrame) -> DataFrame:
         """Add ``id`` (the company id) by exact symbol; unknown or NULL symbols drop out (J1)."""
-        return df.join(self.side(), "symbol", "inner").withColumnRenamed("company_id", "id")
+        ids = self.df.select("company_id", "symbol")
+        return df.join(ids, "symbol", "inner").withColumnRenamed("company_id", "id")

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.operators.marts import DIM_COMPANY_COLUMNS
+from tickvault.operators.marts import DIM_COMPANY_COLUMNS, fact_market_quotes
 from tickvault.operators.specs import SPECS
-from tickvault.operators.staging import publish_view
+from tickvault.operators.staging import publish_view, stage
 from tickvault.operators.storage import replace_table
 from tickvault.plans.concurrency import run_all
 from tickvault.operators.storage import read_table
@@ -19,33 +19,46 @@ from tickvault.plans.warehouse import Warehouse
 from tickvault.sources.raw import MARKET_FEEDS, RAW_FEEDS
 
 
-def market_marks(wh: Warehouse) -> list:
-    """Row count, largest id and newest load time of each market raw table (one small aggregate each)."""
-    parts = [
-        wh.raw(feed).agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"),
-                         F.max("ingestion_ts").alias("max_ingestion_ts")).select(F.lit(feed).alias("feed"), "*")
-        for feed in MARKET_FEEDS
-    ]
-    return sorted(tuple(r) for r in reduce(DataFrame.unionByName, parts).collect())
+def market_marks(wh: Warehouse) -> dict:
+    """The highest raw id of each market feed and the highest company id (under ``company``)."""
+    parts = [wh.raw(feed).agg(F.max("id").alias("mark")).select(F.lit(feed).alias("name"), "mark") for feed in MARKET_FEEDS]
+    parts.append(wh.ids().df.agg(F.max("company_id").cast("bigint").alias("mark")).select(F.lit("company").alias("name"), "mark"))
+    return {r["name"]: r["mark"] or 0 for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
-def merge_market_if_changed(wh: Warehouse) -> DataFrame:
-    """Merge the market snapshot unless its three raw tables are unchanged since the last merge.
+def market_rows_since(wh: Warehouse, marks: dict) -> DataFrame:
+    """Market snapshot rows that a merge after ``marks`` has to bring.
 
-    The marks of the raw tables the last merge read are stored with the
-    warehouse; when they are the same, there is nothing new to merge and the
-    stored snapshot is returned as it is.
+    These are the rows of every (symbol, day) that newer raw rows of any market
+    feed touch, and all rows of companies mapped since.  Only the new raw rows are
+    parsed to find the touched days.
     """
+    touched = reduce(DataFrame.unionByName, [
+        stage(wh.raw(feed).where(F.col("id") > marks[feed]), feed).select("symbol", "date_key") for feed in MARKET_FEEDS
+    ]).distinct().withColumn("touched", F.lit(True))
+    mapped = wh.ids().df.where(F.col("company_id") > marks["company"]).select("symbol", F.lit(True).alias("mapped"))
+    quotes = wh.staged("stock_quotes")
+    wanted = (
+        quotes.join(touched, ["symbol", "date_key"], "left").join(mapped, "symbol", "left")
+        .where("touched OR mapped").select(*quotes.columns)
+    )
+    return fact_market_quotes(wanted, wh.staged("price_changes"), wh.staged("shares_float"), wh.ids(), wh.run_ts)
+
+
+def merge_market(wh: Warehouse) -> DataFrame:
+    """Bring the stored market snapshot up to date: in full on a first run, later by what is new since the last merge."""
     marks_path = wh.path("_meta", "market_marks")
     target = wh.path("marts", "fact_market_quotes")
     current = market_marks(wh)
     stored = read_table(wh.spark, marks_path)
-    if stored is not None and read_table(wh.spark, target) is not None:
-        if sorted(tuple(r) for r in stored.collect()) == current:
+    if stored is None or read_table(wh.spark, target) is None:
+        out = merge_market_fact(wh, wh.fact("fact_market_quotes"))
+    else:
+        before = {r["name"]: r["mark"] for r in stored.collect()}
+        if before == current:
             return read_market_fact(wh.spark, target)
-    out = merge_market_fact(wh, wh.fact("fact_market_quotes"))
-    wh.spark.createDataFrame(current, "feed string, rows bigint, max_id bigint, max_ingestion_ts timestamp_ntz") \
-        .write.mode("overwrite").parquet(marks_path)
+        out = merge_market_fact(wh, market_rows_since(wh, before))
+    wh.spark.createDataFrame(list(current.items()), "name string, mark bigint").write.mode("overwrite").parquet(marks_path)
     return out
 
 
@@ -56,7 +69,7 @@ def run_warehouse(wh: Warehouse):
     extended (a first run when absent) and read back before any fact uses
     it; both dimensions are replaced; the six append facts load rows above
     their targets' load-time marks (a changed schema is refused); the market
-    snapshot is merged when its raw tables changed; finally all tests run and
+    snapshot takes the days and companies that are new; finally all tests run and
     store their failing rows.  A second run with no new raw rows appends and
     merges nothing, so its report equals the first.
     """
@@ -72,7 +85,7 @@ def run_warehouse(wh: Warehouse):
     tasks = {
         "dim_date": lambda: build_dim_date(wh),
         "dim_company": dim_company,
-        "fact_market_quotes": lambda: merge_market_if_changed(wh),
+        "fact_market_quotes": lambda: merge_market(wh),
     }
     for name in FACT_LAYOUT:
         tasks[name] = (lambda n: (lambda: load_fact(wh, n)))(name)
