@@ -47,3 +47,14 @@ def lists(values: np.ndarray | pa.Array, owner: np.ndarray, count: int) -> pa.Li
     """A list column: ``owner`` (ascending) says which of ``count`` rows each value belongs to."""
     offsets = np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+_MADE: dict = {}
+
+
+def made_once(make: Callable, source):
+    """``make(source)``, kept in a Python worker for its next tasks; only the newest object of each kind stays."""
+    kept = _MADE.get(make)
+    if kept is None or kept[0] is not source:
+        kept = _MADE[make] = (source, make(source))
+    return kept[1]

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import lists, map_arrow
+from tickvault.llm.common import lists, made_once, map_arrow
 from tickvault.llm.text_words import combine, mix, slices
 
 SAMPLES = 2
@@ -302,9 +302,9 @@ def _ids(lat: Lattices, way: _Way, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(pieces, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lat = Lattices(pieces.value)
+        lat = made_once(Lattices, pieces.value)
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 n = len(part)
                 keys = part.column("key").to_numpy(zero_copy_only=False)
                 ways, next_value, _ = sample(lat, part.column("text").to_pylist(), keys, k)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import id_and_text, lists, map_arrow
+from tickvault.llm.common import id_and_text, lists, made_once, map_arrow
 from tickvault.llm.text_words import slices, text_bytes
 from tickvault.session import scratch_dir
 
@@ -33,7 +33,7 @@ ENCODINGS = {
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 
 
 class WordEncoder:
@@ -86,7 +86,7 @@ class WordEncoder:
 
 def _encode(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = WordEncoder(tokenizer_json.value), 0
+        encoder, start = made_once(WordEncoder, tokenizer_json.value), 0
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, n = encoder.encode(part.column("text"), end_id)
