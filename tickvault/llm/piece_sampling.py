@@ -34,7 +34,7 @@ from tickvault.llm.text_words import combine, mix, slices
 
 SAMPLES = 2
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 _CHUNK = re.compile("▁*[^▁\n]+|▁+|\n")
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
