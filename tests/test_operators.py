@@ -86,3 +86,13 @@ def test_split_factor_multiplies_later_splits(spark):
 
 def half_up(x: Decimal, places: int) -> Decimal:
     return x.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+
+def test_a_long_chain_is_one_component(spark):
+    from tickvault.operators.components import smallest_reachable
+
+    order = list(range(1000))
+    random.Random(2).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(5000, 5001), (7, 7)], "a long, b long")
+    got = {r.node: r.component for r in smallest_reachable(edges).collect()}
+    assert got == {**{k: 0 for k in order}, 5000: 5000, 5001: 5000}
