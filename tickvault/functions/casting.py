@@ -4,7 +4,8 @@ All functions take and return :class:`pyspark.sql.Column` and compile to
 built-in Catalyst expressions, so they stay inside whole-stage code generation.
 Malformed or overflowing values raise under ANSI mode; the only tolerated
 irregularities are blanks (``""``), JSON nulls and absent keys, which become
-NULL.
+NULL.  The casts of field text take ``lenient=True`` to give NULL for such
+values instead.
 """
 
 from __future__ import annotations
@@ -40,44 +41,55 @@ def to_varchar(text: Column, width: int | None) -> Column:
     return F.substring(text, 1, width)
 
 
-def to_decimal(text: Column, precision: int, scale: int) -> Column:
+def cast_text(text: Column, to: str, lenient: bool = False) -> Column:
+    """Cast that fails the job on a bad value, or gives NULL for it when ``lenient``."""
+    return text.try_cast(to) if lenient else text.cast(to)
+
+
+def to_decimal(text: Column, precision: int, scale: int, lenient: bool = False) -> Column:
     """Exact decimal, rounded half away from zero to ``scale``; too wide fails the job."""
-    return text.cast(f"decimal({precision},{scale})")
+    return cast_text(text, f"decimal({precision},{scale})", lenient)
 
 
-def to_rounded_bigint(text: Column) -> Column:
+def to_rounded_bigint(text: Column, lenient: bool = False) -> Column:
     """Whole number rounded half away from zero (2.5 -> 3, -2.5 -> -3, 1.2e3 -> 1200)."""
-    return text.cast("decimal(38,0)").cast("bigint")
+    return cast_text(cast_text(text, "decimal(38,0)", lenient), "bigint", lenient)
 
 
-def to_integer(text: Column) -> Column:
-    """Strict integer: fractional text fails the job."""
-    return text.cast("int")
+def to_integer(text: Column, lenient: bool = False) -> Column:
+    """Whole number in any notation (``4``, ``4.0``, ``2e0``); a fraction fails the job."""
+    exact = text.try_cast("decimal(38,18)")
+    whole = exact == F.round(exact, 0)
+    return F.when(whole, cast_text(exact, "int", lenient)).otherwise(F.lit(None).cast("int") if lenient else text.cast("int"))
 
 
-def to_boolean(text: Column) -> Column:
+def to_boolean(text: Column, lenient: bool = False) -> Column:
     """JSON booleans or 'true'/'false' text."""
-    return text.cast("boolean")
+    return cast_text(text, "boolean", lenient)
 
 
-def to_iso_date(text: Column) -> Column:
+def to_iso_date(text: Column, lenient: bool = False) -> Column:
     """ISO date text to a date."""
-    return text.cast("date")
+    return cast_text(text, "date", lenient)
 
 
-def timestamp_to_date(text: Column) -> Column:
+def timestamp_to_date(text: Column, lenient: bool = False) -> Column:
     """Date part of 'YYYY-MM-DD HH:MM:SS' text."""
-    return text.cast("timestamp_ntz").cast("date")
+    return cast_text(text, "timestamp_ntz", lenient).cast("date")
 
 
-def epoch_to_timestamp(text: Column) -> Column:
-    """Epoch seconds (fractions allowed) as a UTC time stamp without zone."""
-    return F.timestamp_seconds(text.cast("decimal(20,6)")).cast("timestamp_ntz")
+def epoch_to_timestamp(text: Column, lenient: bool = False) -> Column:
+    """Epoch seconds (fractions allowed) as a UTC time stamp without zone.
+
+    The lenient form takes twelve whole digits, which no time stamp exceeds.
+    """
+    seconds = text.try_cast("decimal(18,6)") if lenient else text.cast("decimal(20,6)")
+    return F.timestamp_seconds(seconds).cast("timestamp_ntz")
 
 
-def epoch_to_date(text: Column) -> Column:
+def epoch_to_date(text: Column, lenient: bool = False) -> Column:
     """UTC calendar date of epoch seconds."""
-    return F.to_date(epoch_to_timestamp(text))
+    return F.to_date(epoch_to_timestamp(text, lenient))
 
 
 def fiscal_quarter(period: Column) -> Column:

@@ -29,7 +29,7 @@ class MapRebuildRefused(RuntimeError):
 
 
 def distinct_symbols(staged_profile: DataFrame) -> DataFrame:
-    """The company universe: distinct non-null symbols, compared exactly (A1)."""
+    """The company universe: distinct non-null symbols, compared exactly."""
     return staged_profile.select("symbol").where(F.col("symbol").isNotNull()).distinct()
 
 
@@ -66,12 +66,12 @@ def rank_distinct(values: DataFrame, column: str, start: int = 0, partitions: in
 
 
 def build_id_map(staged_profile: DataFrame, run_ts=None) -> DataFrame:
-    """First build of the map over every staged symbol (W1)."""
+    """First build of the map over every staged symbol."""
     return dense_ids(distinct_symbols(staged_profile)).withColumn("created_at", build_time(run_ts))
 
 
 def extend_id_map(staged_profile: DataFrame, existing: DataFrame | None, run_ts=None) -> DataFrame:
-    """Rows to append for symbols not yet mapped (W2 with J3); empty or missing map counts as max 0."""
+    """Rows to append for symbols not yet mapped; empty or missing map counts as max 0."""
     symbols = distinct_symbols(staged_profile)
     if table_is_empty(existing):
         start = 0
@@ -83,7 +83,7 @@ def extend_id_map(staged_profile: DataFrame, existing: DataFrame | None, run_ts=
 
 
 def unmapped_symbols(symbols: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Symbols with no id yet (J3)."""
+    """Symbols with no id yet."""
     return symbols.join(id_map.select("symbol"), "symbol", "left_anti")
 
 
@@ -112,6 +112,6 @@ class IdMap:
         self.df = df
 
     def attach(self, df: DataFrame) -> DataFrame:
-        """Add ``id`` (the company id) by exact symbol; unknown or NULL symbols drop out (J1)."""
+        """Add ``id`` (the company id) by exact symbol; unknown or NULL symbols drop out."""
         ids = self.df.select("company_id", "symbol")
         return df.join(ids, "symbol", "inner").withColumnRenamed("company_id", "id")

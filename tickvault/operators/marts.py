@@ -1,4 +1,4 @@
-"""Dimensions and facts of the star schema (M1 to M10).
+"""Dimensions and facts of the star schema.
 
 Each builder takes staged DataFrames and an :class:`IdMap` and returns the
 mart's rows in contract column order.  Facts keep ``ingestion_ts`` for the
@@ -106,12 +106,12 @@ def _with_lineage(columns, lineage: bool):
 
 
 def dim_date(calendar: DataFrame) -> DataFrame:
-    """The staged calendar as the date dimension (M2)."""
+    """The staged calendar as the date dimension."""
     return calendar.select(*DIM_DATE_COLUMNS)
 
 
 def dim_company(staged_profile: DataFrame, ids: IdMap, run_ts=None) -> DataFrame:
-    """One row per staged profile row with its company id and 25 attributes (M3)."""
+    """One row per staged profile row with its company id and 25 attributes."""
     return ids.attach(staged_profile).select(*DIM_COMPANY_COLUMNS, C.build_time(run_ts).alias("created_at"))
 
 
@@ -123,7 +123,7 @@ def dim_company_latest(staged_profile_lineage: DataFrame, ids: IdMap, run_ts=Non
 
 
 def market_snapshot_join(quotes: DataFrame, changes: DataFrame, floats: DataFrame, ids: IdMap) -> DataFrame:
-    """Quotes, price changes and float joined on (symbol, date_key), plus the company id (J2, J1).
+    """Quotes, price changes and float joined on (symbol, date_key), plus the company id.
 
     Every matching triple gives a row; a day missing from any feed gives none.
     The id join runs first and is broadcast, so unmapped symbols drop before
@@ -137,7 +137,7 @@ def market_snapshot_join(quotes: DataFrame, changes: DataFrame, floats: DataFram
 
 
 def fact_market_quotes(quotes, changes, floats, ids: IdMap, run_ts=None) -> DataFrame:
-    """Daily market snapshot fact (M4); repeated source rows multiply, as in the reference."""
+    """Daily market snapshot fact; repeated source rows multiply."""
     joined = market_snapshot_join(quotes, changes, floats, ids)
     return joined.withColumn("created_at", C.build_time(run_ts)).select(*FACT_MARKET_COLUMNS)
 
@@ -157,14 +157,14 @@ def fact_market_quotes_latest(quotes_l, changes_l, floats_l, ids: IdMap, run_ts=
 
 
 def fact_dividends(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> DataFrame:
-    """Dividend events with their company id (M5)."""
+    """Dividend events with their company id."""
     return ids.attach(staged).withColumn("created_at", C.build_time(run_ts)).select(
         *_with_lineage(FACT_DIVIDEND_COLUMNS, lineage)
     )
 
 
 def fact_earnings(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> DataFrame:
-    """Earnings reports with EPS and revenue surprises (M6)."""
+    """Earnings reports with EPS and revenue surprises."""
     return (
         ids.attach(staged)
         .withColumn("eps_surprise", C.surprise(F.col("eps_actual"), F.col("eps_estimated"), 13, 6))
@@ -175,7 +175,7 @@ def fact_earnings(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> Dat
 
 
 def fact_splits(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> DataFrame:
-    """Stock splits with the split ratio (M7)."""
+    """Stock splits with the split ratio."""
     return (
         ids.attach(staged)
         .withColumn("ratio", C.split_ratio(F.col("numerator"), F.col("denominator")))
@@ -192,17 +192,17 @@ def _statement_fact(staged, ids: IdMap, ratios, columns, run_ts, lineage):
 
 
 def fact_income_statement(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> DataFrame:
-    """Quarterly income statements with four margins (M8)."""
+    """Quarterly income statements with four margins."""
     return _statement_fact(staged, ids, INCOME_RATIOS, FACT_INCOME_COLUMNS, run_ts, lineage)
 
 
 def fact_balance_sheet(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> DataFrame:
-    """Quarterly balance sheets with three ratios (M9)."""
+    """Quarterly balance sheets with three ratios."""
     return _statement_fact(staged, ids, BALANCE_RATIOS, FACT_BALANCE_COLUMNS, run_ts, lineage)
 
 
 def fact_cash_flow(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> DataFrame:
-    """Quarterly cash-flow statements with three cash-quality ratios (M10)."""
+    """Quarterly cash-flow statements with three cash-quality ratios."""
     return _statement_fact(staged, ids, CASH_FLOW_RATIOS, FACT_CASH_FLOW_COLUMNS, run_ts, lineage)
 
 

@@ -1,4 +1,4 @@
-"""Data-quality checks (C1 to C8) as DataFrame operators.
+"""Data-quality checks as DataFrame operators.
 
 A check returns its violations; an empty result passes.  The warehouse's 58
 tests are declared once in :data:`WAREHOUSE_TESTS`, and every report (null
@@ -95,12 +95,12 @@ assert len(WAREHOUSE_TESTS) == 58
 
 # -- single checks (each returns its failing rows) ------------------------------------
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL (C1)."""
+    """Rows where ``column`` is NULL."""
     return df.where(F.col(column).isNull())
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Repeated non-null values with their counts (C2)."""
+    """Repeated non-null values with their counts."""
     return (
         df.where(F.col(column).isNotNull()).groupBy(column)
         .agg(F.count(F.lit(1)).alias("n_records")).where(F.col("n_records") > 1)
@@ -108,12 +108,12 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_unique_combination(df: DataFrame, columns) -> DataFrame:
-    """Repeated composite keys with counts; NULLs group together (C5)."""
+    """Repeated composite keys with counts; NULLs group together."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_records")).where(F.col("n_records") > 1)
 
 
 def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
-    """Values outside the list, with counts; NULL passes (C3)."""
+    """Values outside the list, with counts; NULL passes."""
     return (
         df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
         .groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
@@ -121,13 +121,13 @@ def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null key has no parent row (C4)."""
+    """Child rows whose non-null key has no parent row."""
     keys = parent.select(F.col(parent_column).alias(column)).distinct()
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
 def check_primary_key(df: DataFrame, columns) -> DataFrame:
-    """Key statistics in one pass: rows, rows with a NULL key part, repeated keys and their rows (C6)."""
+    """Key statistics in one pass: rows, rows with a NULL key part, repeated keys and their rows."""
     columns = list(columns)
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
     per_key = df.groupBy(*columns).agg(

@@ -61,7 +61,7 @@ def table_is_empty(df: DataFrame | None) -> bool:
 
 
 def replace_table(df: DataFrame, path: str, partition_by=None, sort_by=None) -> None:
-    """Rebuild a table in full (S9)."""
+    """Rebuild a table in full."""
     writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
@@ -70,7 +70,7 @@ def replace_table(df: DataFrame, path: str, partition_by=None, sort_by=None) ->
 
 
 def high_water_mark(df: DataFrame | None, column: str = "ingestion_ts"):
-    """Largest value of ``column``; None for a missing or empty table (A2)."""
+    """Largest value of ``column``; None for a missing or empty table."""
     if df is None:
         return None
     return df.agg(F.max(column).alias("m")).first()["m"]
@@ -81,7 +81,7 @@ def _comparable(schema: T.StructType, skip=()) -> list:
 
 
 def guard_schema(df: DataFrame, target: DataFrame | None, skip=()) -> None:
-    """Raise SchemaDriftError when ``df`` and the stored target differ in columns or types (C10)."""
+    """Raise SchemaDriftError when ``df`` and the stored target differ in columns or types."""
     if target is None:
         return
     new, old = _comparable(df.schema, skip), _comparable(target.schema, skip)
@@ -92,7 +92,7 @@ def guard_schema(df: DataFrame, target: DataFrame | None, skip=()) -> None:
 
 
 def lay_out(df: DataFrame, cluster_by) -> DataFrame:
-    """Range-cluster and sort rows so Parquet min/max statistics prune lookups (S12).
+    """Range-cluster and sort rows so Parquet min/max statistics prune lookups.
 
     Rows are range-partitioned on the lookup columns (AQE merges small
     ranges) and sorted inside each file, so a lookup by company id touches
@@ -110,7 +110,7 @@ def append_incremental(
     cluster_by=None,
     partition_by=None,
 ) -> dict:
-    """Append rows newer than the target's load-time mark (S10 with J4, A2, C10).
+    """Append rows newer than the target's load-time mark.
 
     A missing or empty target is a first run and loads everything.  Nothing
     is deduplicated.  The filter is a literal bound on ``ts_col``, which
@@ -148,7 +148,7 @@ def merge_upsert(
     sort_by=None,
     files_per_partition: int = 1,
 ) -> dict:
-    """MERGE ``source`` into the Parquet table at ``path`` on ``keys`` (S11).
+    """MERGE ``source`` into the Parquet table at ``path`` on ``keys``.
 
     Matched target rows take the source row's values, unmatched source rows
     are inserted, and target rows the source does not match stay.  With

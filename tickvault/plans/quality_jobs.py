@@ -73,7 +73,7 @@ def test_table_name(test: Q.Test) -> str:
 
 
 def store_failures(wh: Warehouse, tables: dict, tests=Q.WAREHOUSE_TESTS) -> DataFrame:
-    """Run the tests, overwrite each test's failing rows as its own table, report counts (C7).
+    """Run the tests, overwrite each test's failing rows as its own table, report counts.
 
     Each mart is read by several tests, so the marts are kept (memory,
     spilling to disk) for the duration of the suite and scanned from storage

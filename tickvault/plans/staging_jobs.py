@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.operators.specs import SPECS
-from tickvault.operators.staging import contract_mismatches, publish_view, stage
+from tickvault.operators.staging import misfit_counts, publish_view, stage
 from tickvault.plans.warehouse import Warehouse
-from tickvault.sources.raw import RAW_FEEDS, explode_all_feeds, read_raw, with_array_length
+from tickvault.sources.raw import RAW_FEEDS, RAW_SCHEMA, explode_all_feeds, raw_path, read_raw, with_array_length
 from tickvault.session import configure
 
 NON_PROFILE_FEEDS = tuple(f for f in RAW_FEEDS if f != "company_profile")
@@ -163,43 +163,56 @@ def explode_raw_records(spark, raw_dir):
     return explode_all_feeds({feed: read_raw(spark, raw_dir, feed) for feed in RAW_FEEDS})
 
 
-def staging_contract_check(spark, raw_dir):
-    """Compare every staging view's schema with its declared contract.
+def staging_contract_check(spark, raw_dir, contracts: dict | None = None):
+    """Check the raw files' columns, each published view's columns and every value against what is declared.
 
-    One row per view and contract column (plus one per unexpected column):
-    declared and actual type, position, and a status of ``ok``, ``missing``,
-    ``extra``, ``type`` or ``order``.  The check reads only schemas, so it
-    costs no scan.
+    One row per table or view and column: declared and actual type and
+    position, the number of values that do not fit the declared type with one
+    example, and a status of ``ok``, ``missing``, ``extra``, ``type``,
+    ``order`` or ``values``.  ``contracts`` maps a view name to its declared
+    columns as in CREATE TABLE; views it leaves out keep the contract of their
+    feed.
     """
-    configure(spark)
-    rows = []
+    wh = Warehouse(spark, raw_dir)
+    rows, counts = [], []
     for feed in RAW_FEEDS:
         spec = SPECS[feed]
-        df = stage(read_raw(spark, raw_dir, feed), spec)
-        want = spec.contract()
-        have = {f.name: (i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)}
-        problems = {p["column"]: p["problem"] for p in contract_mismatches(df, spec) if p["column"]}
-        order_bad = any(p["problem"] == "order" for p in contract_mismatches(df, spec))
-        for pos, f in enumerate(want.fields):
-            actual_pos, actual_type = have.get(f.name, (None, None))
-            status = problems.get(f.name) or ("order" if order_bad and actual_pos != pos else "ok")
-            rows.append((spec.view, f.name, pos + 1, f.dataType.simpleString(),
-                         None if actual_pos is None else actual_pos + 1, actual_type, status))
-        for name, (i, t) in have.items():
-            if name not in want.fieldNames():
-                rows.append((spec.view, name, None, None, i + 1, t, "extra"))
-    schema = T.StructType(
-        [
-            T.StructField("view_name", T.StringType()),
-            T.StructField("column_name", T.StringType()),
-            T.StructField("declared_position", T.IntegerType()),
-            T.StructField("declared_type", T.StringType()),
-            T.StructField("actual_position", T.IntegerType()),
-            T.StructField("actual_type", T.StringType()),
-            T.StructField("status", T.StringType()),
-        ]
+        stored = spark.read.parquet(raw_path(raw_dir, feed)).schema
+        rows += _compare_columns(feed, RAW_SCHEMA, stored)
+        publish_view(stage(wh.raw(feed), spec), spec.view)
+        ddl = (contracts or {}).get(spec.view)
+        declared = T.StructType.fromDDL(ddl) if ddl else spec.contract()
+        rows += _compare_columns(spec.view, declared, spark.table(spec.view).schema)
+        if all(r[-1] == "ok" for r in rows if r[0] == feed):
+            counts.append(misfit_counts(wh.raw(feed), spec).select(F.lit(spec.view).alias("table_name"), "*"))
+    columns = spark.createDataFrame(
+        rows, "table_name string, column_name string, declared_position int, declared_type string, "
+              "actual_position int, actual_type string, schema_status string"
+    )
+    empty = spark.createDataFrame([], "table_name string, column_name string, misfits bigint, example string")
+    found = reduce(DataFrame.unionByName, counts, empty)
+    status = F.when((F.col("schema_status") == "ok") & (F.col("misfits") > 0), "values").otherwise(F.col("schema_status"))
+    return columns.join(found, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "declared_position", "declared_type", "actual_position", "actual_type",
+        "misfits", "example", status.alias("status"),
     )
-    return spark.createDataFrame(rows, schema)
+
+
+def _compare_columns(name: str, declared: T.StructType, actual: T.StructType) -> list:
+    """Rows ``(name, column, declared position and type, actual position and type, status)``."""
+    want = {f.name: (i + 1, f.dataType.simpleString()) for i, f in enumerate(declared.fields)}
+    have = {f.name: (i + 1, f.dataType.simpleString()) for i, f in enumerate(actual.fields)}
+    shared = [c for c in have if c in want]
+    in_order = dict(zip(shared, [c for c in want if c in have]))
+    rows = []
+    for column in [*want, *(c for c in have if c not in want)]:
+        (wp, wt), (hp, ht) = want.get(column, (None, None)), have.get(column, (None, None))
+        if wt is None or ht is None:
+            status = "extra" if wt is None else "missing"
+        else:
+            status = "type" if wt != ht else "ok" if in_order[column] == column else "order"
+        rows.append((name, column, wp, wt, hp, ht, status))
+    return rows
 
 
 def _raw_union(spark, raw_dir, with_records: bool = False) -> DataFrame:

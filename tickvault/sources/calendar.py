@@ -41,7 +41,7 @@ def _as_date(value) -> _dt.date:
 
 
 def build_calendar(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive (M1); ``end < start`` is an error.
+    """One row per day from ``start`` to ``end`` inclusive; ``end < start`` is an error.
 
     Columns follow the seed: ``date_key, date, month, year, fiscal_quarter``
     (the calendar quarter), ``day_of_week`` (Monday 1 to Sunday 7) and
@@ -66,14 +66,14 @@ def build_calendar(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) ->
 
 
 def calendar_seed_roundtrip(calendar: DataFrame, path: str) -> DataFrame:
-    """Write the calendar as a CSV seed with a header row and read it back typed (S7)."""
+    """Write the calendar as a CSV seed with a header row and read it back typed."""
     calendar.select(*SEED_SCHEMA.fieldNames()).write.mode("overwrite").option("header", True).csv(path)
     spark = calendar.sparkSession
     return spark.read.schema(SEED_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
 
 
 def stage_calendar(seed: DataFrame) -> DataFrame:
-    """Type the seed and rename ``fiscal_quarter`` to ``quarter`` (P15)."""
+    """Type the seed and rename ``fiscal_quarter`` to ``quarter``."""
     return seed.select(
         F.col("date_key").cast("int"),
         F.col("date").cast("date"),
