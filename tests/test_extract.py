@@ -77,13 +77,18 @@ def test_outcomes_and_audit(spark):
     assert (audit["failed"].requests, audit["failed"].timeouts) == (1, 1)
 
 
-def test_land_batches_chunks_and_skips_landed(spark):
+def land(log, existing):
+    top = {"stock_quotes": existing.agg({"id": "max"}).first()[0]}
+    return X.number_batches(X.pending_batches(log, {"stock_quotes": existing}, chunk=2), top, {"stock_quotes": "L"})
+
+
+def test_landing_chunks_and_skips_landed(spark):
     body = json.dumps([{"symbol": f"S{i}", "price": i} for i in range(5)])
     log = attempts(spark, [("A", 1, 200, body), ("B", 1, 200, json.dumps([{"symbol": "B", "v": 1}])),
                            ("C", 1, 500, "oops")])
     existing = spark.createDataFrame([(10, "[]", "L", dt.datetime(2024, 1, 1))],
                                      "id long, json_list string, source string, ingestion_ts timestamp_ntz")
-    rows = X.land_batches(log, {"stock_quotes": existing}, {"stock_quotes": "L"}, chunk=2).collect()
+    rows = land(log, existing).collect()
     assert all(len(json.loads(r.json_list)) <= 2 for r in rows)
     assert sorted(r.id for r in rows) == [11, 12, 13]
     elems = sorted(json.dumps(e, sort_keys=True) for r in rows for e in json.loads(r.json_list))
@@ -91,7 +96,7 @@ def test_land_batches_chunks_and_skips_landed(spark):
     assert elems == expected
     landed = spark.createDataFrame([(r.id, r.json_list, r.source, r.ingestion_ts) for r in rows],
                                    "id long, json_list string, source string, ingestion_ts timestamp_ntz")
-    again = X.land_batches(log, {"stock_quotes": existing.unionByName(landed)}, {"stock_quotes": "L"}, chunk=2)
+    again = land(log, existing.unionByName(landed))
     assert again.count() == 0
 
 

@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 LOAD_ORDER = ("ingestion_ts", "raw_id", "pos")
 
 
-def latest_per_key(df: DataFrame, keys, order=LOAD_ORDER, earliest: bool = False) -> DataFrame:
-    """Keep, per ``keys``, the row that is last (or first) in ``order``; columns keep their order."""
+def latest_per_key(df: DataFrame, keys, order=LOAD_ORDER, earliest: bool = False, columns=None) -> DataFrame:
+    """Keep, per ``keys``, the row that is last (or first) in ``order``; columns keep their order.
+
+    ``columns`` names the values to return beside the keys (all by default).
+    The packed struct hides unused columns from the optimizer, so naming the
+    few that are needed is what keeps the others from being read.
+    """
     keys = list(keys)
-    values = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in values])
+    values = [c for c in (df.columns if columns is None else columns) if c not in keys]
+    out = df.columns if columns is None else keys + values
     ordering = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if earliest else F.max_by
+    packed = F.struct(*[F.col(c) for c in values]) if values else F.struct(F.lit(True))
     reduced = df.groupBy(*keys).agg(pick(packed, ordering).alias("_row"))
-    return reduced.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+    return reduced.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in out])

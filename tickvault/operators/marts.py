@@ -115,45 +115,48 @@ def dim_company(staged_profile: DataFrame, ids: IdMap, run_ts=None) -> DataFrame
     return ids.attach(staged_profile).select(*DIM_COMPANY_COLUMNS, C.build_time(run_ts).alias("created_at"))
 
 
-def dim_company_latest(staged_profile_lineage: DataFrame, ids: IdMap, run_ts=None) -> DataFrame:
-    """One row per company id: the attributes of its most recent profile load."""
-    joined = ids.attach(staged_profile_lineage).select(*DIM_COMPANY_COLUMNS, *LINEAGE, "ingestion_ts")
-    latest = latest_per_key(joined, ["id"])
-    return latest.select(*DIM_COMPANY_COLUMNS, C.build_time(run_ts).alias("created_at"))
+def dim_company_latest(staged_profile_lineage: DataFrame, ids: IdMap, run_ts=None, columns=None) -> DataFrame:
+    """One row per company id: the attributes (or those in ``columns``) of its most recent profile load."""
+    wanted = columns or DIM_COMPANY_COLUMNS[1:]
+    latest = latest_per_key(ids.attach(staged_profile_lineage), ["id"], columns=wanted)
+    return latest if columns else latest.withColumn("created_at", C.build_time(run_ts))
 
 
-def market_snapshot_join(quotes: DataFrame, changes: DataFrame, floats: DataFrame, ids: IdMap) -> DataFrame:
+def market_snapshot_join(quotes: DataFrame, changes: DataFrame, floats: DataFrame, ids: IdMap,
+                         columns=FACT_MARKET_COLUMNS) -> DataFrame:
     """Quotes, price changes and float joined on (symbol, date_key), plus the company id.
 
     Every matching triple gives a row; a day missing from any feed gives none.
-    The id join runs first and is broadcast, so unmapped symbols drop before
-    the shuffles; both remaining joins hash on the same two keys, so the
-    second reuses the first one's partitioning.
+    The id join runs first, so unmapped symbols drop before the other shuffles; both remaining joins hash on the same two keys, so the
+    second reuses the first one's partitioning.  Only fact ``columns`` are read.
     """
-    q = ids.attach(quotes.select("symbol", "date_key", *MARKET_QUOTE_COLUMNS))
-    c = changes.select("symbol", "date_key", *MARKET_CHANGE_COLUMNS)
-    f = floats.select("symbol", "date_key", *MARKET_FLOAT_COLUMNS)
+    q = ids.attach(quotes.select("symbol", "date_key", *[c for c in MARKET_QUOTE_COLUMNS if c in columns]))
+    c = changes.select("symbol", "date_key", *[c for c in MARKET_CHANGE_COLUMNS if c in columns])
+    f = floats.select("symbol", "date_key", *[c for c in MARKET_FLOAT_COLUMNS if c in columns])
     return q.join(c, ["symbol", "date_key"], "inner").join(f, ["symbol", "date_key"], "inner")
 
 
-def fact_market_quotes(quotes, changes, floats, ids: IdMap, run_ts=None) -> DataFrame:
+def fact_market_quotes(quotes, changes, floats, ids: IdMap, run_ts=None, columns=FACT_MARKET_COLUMNS) -> DataFrame:
     """Daily market snapshot fact; repeated source rows multiply."""
-    joined = market_snapshot_join(quotes, changes, floats, ids)
-    return joined.withColumn("created_at", C.build_time(run_ts)).select(*FACT_MARKET_COLUMNS)
+    joined = market_snapshot_join(quotes, changes, floats, ids, columns)
+    return joined.withColumn("created_at", C.build_time(run_ts)).select(*columns)
 
 
-def latest_market_inputs(quotes, changes, floats):
-    """Each market feed reduced to its latest load per (symbol, date_key)."""
-    return tuple(latest_per_key(df, ["symbol", "date_key"]) for df in (quotes, changes, floats))
+def latest_market_inputs(quotes, changes, floats, columns=FACT_MARKET_COLUMNS):
+    """Each market feed reduced to its latest load per (symbol, date_key), with its share of the fact ``columns``."""
+    keys = ["symbol", "date_key"]
+    parts = ((quotes, MARKET_QUOTE_COLUMNS), (changes, MARKET_CHANGE_COLUMNS), (floats, MARKET_FLOAT_COLUMNS))
+    return tuple(latest_per_key(df, keys, columns=[c for c in own if c in columns]) for df, own in parts)
 
 
-def fact_market_quotes_latest(quotes_l, changes_l, floats_l, ids: IdMap, run_ts=None) -> DataFrame:
+def fact_market_quotes_latest(quotes_l, changes_l, floats_l, ids: IdMap, run_ts=None,
+                              columns=FACT_MARKET_COLUMNS) -> DataFrame:
     """Market snapshot with one row per (id, date_key): the latest load of each feed wins.
 
     Inputs must carry lineage columns (``raw_id``, ``pos``).
     """
-    q, c, f = latest_market_inputs(quotes_l, changes_l, floats_l)
-    return fact_market_quotes(q, c, f, ids, run_ts)
+    q, c, f = latest_market_inputs(quotes_l, changes_l, floats_l, columns)
+    return fact_market_quotes(q, c, f, ids, run_ts, columns)
 
 
 def fact_dividends(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> DataFrame:
@@ -206,12 +209,7 @@ def fact_cash_flow(staged, ids: IdMap, run_ts=None, lineage: bool = False) -> Da
     return _statement_fact(staged, ids, CASH_FLOW_RATIOS, FACT_CASH_FLOW_COLUMNS, run_ts, lineage)
 
 
-def latest_statement_rows(fact_lineage: DataFrame) -> DataFrame:
+def latest_statement_rows(fact_lineage: DataFrame, columns=None) -> DataFrame:
     """Statement fact rows with year and quarter, one per (id, year, quarter): the latest load."""
     rows = fact_lineage.where(F.col("year").isNotNull() & F.col("quarter").isNotNull())
-    return latest_per_key(rows, ["id", "year", "quarter"])
-
-
-def latest_event_rows(fact_lineage: DataFrame, keys=("id", "date_key")) -> DataFrame:
-    """Event fact rows reduced to one per key: the latest load."""
-    return latest_per_key(fact_lineage, list(keys))
+    return latest_per_key(rows, ["id", "year", "quarter"], columns=columns)

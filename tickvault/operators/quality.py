@@ -225,15 +225,3 @@ def primary_key_report(tables: dict) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).withColumn(
         "ok", (F.col("null_keys") == 0) & (F.col("duplicate_keys") == 0)
     )
-
-
-def failure_counts(tests, tables: dict) -> DataFrame:
-    """Per test: the number of rows it returns, and pass/fail."""
-    parts = [
-        failing_rows(t, tables).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(t.name).alias("test_name"), F.lit(t.table).alias("table_name"), "failures"
-        )
-        for t in tests
-    ]
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

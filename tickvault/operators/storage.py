@@ -121,12 +121,16 @@ def append_incremental(
         guard_schema(df, target, skip=tuple(partition_by or ()))
     mark = None if table_is_empty(target) else high_water_mark(target, ts_col)
     out = df if mark is None else df.filter(F.col(ts_col) > F.lit(mark))
-    if cluster_by:
-        out = lay_out(out, cluster_by)
-    writer = out.write.mode("append")
+    # Range clustering samples its input first: keep the rows so that they are parsed once.
+    rows = out.persist(MEMORY_AND_DISK) if cluster_by else out
+    writer = (lay_out(rows, cluster_by) if cluster_by else rows).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    finally:
+        if cluster_by:
+            rows.unpersist()
     return {"mark": mark, "first_run": mark is None}
 
 
@@ -138,6 +142,14 @@ def _key_match(left: DataFrame, right: DataFrame, keys, null_safe: bool):
     return cond
 
 
+def _repeats_a_target_key(source: DataFrame, target: DataFrame, keys, null_safe: bool) -> bool:
+    """Whether a key that the target holds occurs more than once in the source."""
+    src = source if null_safe else source.dropna(subset=keys)
+    repeated = src.groupBy(*keys).count().filter("count > 1").drop("count").alias("r")
+    target = target.alias("t")
+    return repeated.join(target, _key_match(repeated, target, keys, null_safe), "left_semi").limit(1).count() > 0
+
+
 def merge_upsert(
     spark: SparkSession,
     source: DataFrame,
@@ -147,6 +159,7 @@ def merge_upsert(
     null_safe: bool = False,
     sort_by=None,
     files_per_partition: int = 1,
+    unique_source: bool = False,
 ) -> dict:
     """MERGE ``source`` into the Parquet table at ``path`` on ``keys``.
 
@@ -158,7 +171,8 @@ def merge_upsert(
     at job commit, so the old files stay readable until every task is done
     and a failed job leaves the target as it was.  ``partition_col`` must be
     part of the key so rows never move between partitions.  When one target
-    row matches two source rows the merge fails before anything is written.
+    row matches two source rows the merge fails before anything is written;
+    a source reduced to one row per key can skip that check with ``unique_source``.
 
     Rows are hash-distributed over an explicit number of writer tasks, so
     many small partitions are written in parallel; ``files_per_partition``
@@ -179,12 +193,7 @@ def merge_upsert(
         stats = {"inserted_only": True}
     else:
         t = t.withColumn(partition_col, F.col(partition_col).cast(source.schema[partition_col].dataType)).select(*cols)
-        # A target row matching two source rows means a repeated source key that
-        # exists in the target: find such keys before touching anything.
-        src = source if null_safe else source.dropna(subset=keys)
-        repeated = src.groupBy(*keys).count().filter("count > 1").drop("count")
-        rs, tt = repeated.alias("r"), t.alias("t")
-        if rs.join(tt, _key_match(rs, tt, keys, null_safe), "left_semi").limit(1).count():
+        if not unique_source and _repeats_a_target_key(source, t, keys, null_safe):
             kept_source.unpersist()
             raise MergeConflictError("a target row matches more than one source row")
         # One full outer join: matched target rows take the source values,

@@ -1,7 +1,8 @@
 """Analytic queries over the marts: margins, trailing sums, growth, returns, ratios.
 
 Each public function takes ``(spark, raw_dir)`` (plus optional parameters)
-and returns a DataFrame.  Marts are built in-plan from the raw tables; the
+and returns a DataFrame.  Marts are built in-plan from the raw tables, or, where
+a job takes ``root``, kept in that warehouse folder for the next question; the
 latest-load reductions make every input one row per business key first, so
 per-company windows only ever hold a bounded history.
 """
@@ -21,18 +22,18 @@ from tickvault.plans.warehouse import Warehouse
 
 
 # -- statements -----------------------------------------------------------------
-def company_quarterly_margins(spark, raw_dir):
+def company_quarterly_margins(spark, raw_dir, root=None):
     """What were each company's quarterly margins?
 
     The latest income statement per company and fiscal quarter, with the
     company's symbol and name from its most recent profile.
     """
-    wh = Warehouse(spark, raw_dir)
-    latest = wh.latest_statements("fact_income_statement")
-    names = wh.dim_company_latest().select("id", "symbol", "company_name")
+    wh = Warehouse(spark, raw_dir, root)
+    margins = ["gross_margin", "operating_margin", "net_margin", "rd_to_revenue_ratio"]
+    latest = wh.latest_statements("fact_income_statement", ["revenue", *margins])
+    names = wh.dim_company_latest(["symbol", "company_name"])
     return latest.join(names, "id", "inner").select(
-        "id", "symbol", "company_name", "year", "quarter", "revenue",
-        "gross_margin", "operating_margin", "net_margin", "rd_to_revenue_ratio",
+        "id", "symbol", "company_name", "year", "quarter", "revenue", *margins
     )
 
 
@@ -78,7 +79,8 @@ def _fiscal_index(year="year", quarter="quarter"):
 
 def ttm_income(wh: Warehouse) -> DataFrame:
     """Trailing four-quarter sums per company at each fiscal quarter whose window is complete."""
-    latest = wh.latest_statements("fact_income_statement").withColumn("_f", _fiscal_index())
+    items = ["date_key", "revenue", "net_income", "eps"]
+    latest = wh.latest_statements("fact_income_statement", items).withColumn("_f", _fiscal_index())
     w = Window.partitionBy("id").orderBy("_f").rangeBetween(-3, 0)
 
     def full_sum(c):
@@ -93,15 +95,15 @@ def ttm_income(wh: Warehouse) -> DataFrame:
     ).where(F.col("_n") == 4).drop("_n")
 
 
-def trailing_twelve_month_income(spark, raw_dir):
+def trailing_twelve_month_income(spark, raw_dir, root=None):
     """Trailing four-quarter revenue, net income and EPS per company at each fiscal quarter."""
-    return ttm_income(Warehouse(spark, raw_dir))
+    return ttm_income(Warehouse(spark, raw_dir, root))
 
 
-def revenue_growth_yoy(spark, raw_dir):
+def revenue_growth_yoy(spark, raw_dir, root=None):
     """Year-over-year revenue growth per company and fiscal quarter."""
-    wh = Warehouse(spark, raw_dir)
-    cur = wh.latest_statements("fact_income_statement").where(F.col("revenue").isNotNull()).select(
+    wh = Warehouse(spark, raw_dir, root)
+    cur = wh.latest_statements("fact_income_statement", ["revenue"]).where(F.col("revenue").isNotNull()).select(
         "id", "year", "quarter", "revenue"
     )
     prior = cur.select("id", (F.col("year") + 1).alias("year"), "quarter", F.col("revenue").alias("prior_revenue"))
@@ -110,10 +112,10 @@ def revenue_growth_yoy(spark, raw_dir):
     return joined.select("id", "year", "quarter", "revenue", "prior_revenue", growth.alias("growth"))
 
 
-def dividend_payout_ratio(spark, raw_dir):
+def dividend_payout_ratio(spark, raw_dir, root=None):
     """Share of net income paid out as dividends per company and fiscal quarter (cash-flow statement)."""
-    wh = Warehouse(spark, raw_dir)
-    latest = wh.latest_statements("fact_cash_flow")
+    wh = Warehouse(spark, raw_dir, root)
+    latest = wh.latest_statements("fact_cash_flow", ["net_dividends_paid", "net_income"])
     payout = C.safe_ratio(-F.col("net_dividends_paid"), F.col("net_income"), 18, 4)
     return latest.select("id", "year", "quarter", "net_dividends_paid", "net_income", payout.alias("payout"))
 
@@ -188,26 +190,30 @@ def split_adjusted(prices: DataFrame, splits_latest: DataFrame) -> DataFrame:
         F.collect_list(F.struct(F.col("date_key").alias("d"), F.col("ratio").alias("r"))).alias("_splits")
     )
     joined = prices.join(per_id, "id", "left")
-    later = F.filter(F.coalesce("_splits", F.array().cast(per_id.schema["_splits"].dataType)),
+    later = F.filter(F.coalesce(F.sort_array("_splits"), F.array().cast(per_id.schema["_splits"].dataType)),
                      lambda s: s["d"] > F.col("date_key"))
+    # Ratios have three decimal places: products of up to six splits are exact, then one rounding follows.
     factor = F.aggregate(
         later,
-        F.lit(1).cast("decimal(38,12)"),
-        lambda acc, s: (acc.cast("decimal(26,12)") * s["r"]).cast("decimal(38,12)"),
-    )
+        F.lit(1).cast("decimal(31,18)"),
+        lambda acc, s: (acc * s["r"]).cast("decimal(31,18)"),
+    ).cast("decimal(38,12)")
     out = joined.select("id", "date_key", "stock_price", factor.alias("factor"))
-    adjusted = rounded_quotient(F.col("stock_price").cast("decimal(18,2)"), F.col("factor").cast("decimal(20,12)"), 24, 4)
+    adjusted = rounded_quotient(F.col("stock_price").cast("decimal(18,2)"), F.col("factor").cast("decimal(25,12)"), 24, 4)
     return out.select("id", "date_key", "stock_price", "factor", adjusted.alias("adjusted_price"))
 
 
-def split_adjusted_quotes(spark, raw_dir):
+def split_adjusted_quotes(spark, raw_dir, root=None):
     """Daily prices adjusted for all later stock splits, comparable across splits."""
-    wh = Warehouse(spark, raw_dir)
-    prices = wh.market_latest().select("id", "date_key", "stock_price")
+    wh = Warehouse(spark, raw_dir, root)
+    prices = wh.market_latest(["stock_price"])
     splits = latest_per_key(wh.fact("fact_splits", lineage=True).where(F.col("ratio") > 0), ["id", "date_key"])
     return split_adjusted(prices, splits)
 
 
+RETURN_COLUMNS = ["stock_price", "price_change_pct"]
+
+
 def price_returns(market: DataFrame) -> DataFrame:
     """Close-to-close daily return per company next to the feed's reported change."""
     w = Window.partitionBy("id").orderBy("date_key")
@@ -220,9 +226,9 @@ def price_returns(market: DataFrame) -> DataFrame:
                            diff.alias("diff_pct"))
 
 
-def daily_price_returns(spark, raw_dir):
+def daily_price_returns(spark, raw_dir, root=None):
     """Close-to-close daily return per company from the latest-only market snapshot."""
-    return price_returns(Warehouse(spark, raw_dir).market_latest())
+    return price_returns(Warehouse(spark, raw_dir, root).market_latest(RETURN_COLUMNS))
 
 
 def extreme_moves(returns: DataFrame, sigmas: float = 4.0, min_days: int = 20) -> DataFrame:
@@ -236,20 +242,20 @@ def extreme_moves(returns: DataFrame, sigmas: float = 4.0, min_days: int = 20) -
     return rows.join(stats, "id").select("id", "date_key", "ret_pct", z.alias("z")).where(F.abs("z") > sigmas)
 
 
-def extreme_daily_moves(spark, raw_dir):
+def extreme_daily_moves(spark, raw_dir, root=None):
     """Days whose return is more than four standard deviations from the company's mean daily return."""
-    return extreme_moves(price_returns(Warehouse(spark, raw_dir).market_latest()))
+    return extreme_moves(price_returns(Warehouse(spark, raw_dir, root).market_latest(RETURN_COLUMNS)))
 
 
-def sector_market_cap_rollup(spark, raw_dir):
+def sector_market_cap_rollup(spark, raw_dir, root=None):
     """Market capitalisation per day by sector and industry, with sector subtotals and a daily total."""
-    wh = Warehouse(spark, raw_dir)
-    market = wh.market_latest().select("id", "date_key", "market_cap")
-    sectors = wh.dim_company_latest().select("id", "sector", "industry")
+    wh = Warehouse(spark, raw_dir, root)
+    market = wh.market_latest(["market_cap"])
+    sectors = wh.dim_company_latest(["sector", "industry"])
     joined = market.join(sectors, "id", "inner")
     agg = joined.rollup("date_key", "sector", "industry").agg(
         F.grouping_id().alias("_g"),
-        F.countDistinct("id").alias("companies"),
+        F.count("id").alias("companies"),
         F.sum("market_cap").alias("market_cap"),
     )
     level = F.when(F.col("_g") == 0, "industry").when(F.col("_g") == 1, "sector").when(F.col("_g") == 3, "total")
@@ -258,10 +264,10 @@ def sector_market_cap_rollup(spark, raw_dir):
     )
 
 
-def price_to_earnings_daily(spark, raw_dir):
+def price_to_earnings_daily(spark, raw_dir, root=None):
     """Daily P/E from the snapshot price and the latest trailing four-quarter EPS up to that day."""
-    wh = Warehouse(spark, raw_dir)
-    prices = wh.market_latest().select("id", "date_key", "stock_price")
+    wh = Warehouse(spark, raw_dir, root)
+    prices = wh.market_latest(["stock_price"])
     ttm = ttm_income(wh).select("id", F.col("date_key").alias("ttm_date_key"), "ttm_eps", "year", "quarter")
     ttm = ttm.withColumn("date_key", F.col("ttm_date_key"))
     matched = as_of_lookup(prices, ttm, by="id", on="date_key", right_cols=["ttm_date_key", "ttm_eps"],
@@ -272,10 +278,10 @@ def price_to_earnings_daily(spark, raw_dir):
     )
 
 
-def float_turnover(spark, raw_dir):
+def float_turnover(spark, raw_dir, root=None):
     """Average daily share turnover against free float, per company and month."""
-    wh = Warehouse(spark, raw_dir)
-    rows = wh.market_latest().where((F.col("float_shares") > 0) & F.col("trading_volume").isNotNull())
+    wh = Warehouse(spark, raw_dir, root)
+    rows = wh.market_latest(["trading_volume", "float_shares"]).where((F.col("float_shares") > 0) & F.col("trading_volume").isNotNull())
     return rows.groupBy("id", (F.col("date_key") / 100).cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         (F.avg(F.col("trading_volume").cast("double") / F.col("float_shares").cast("double")) * 100).alias(
@@ -284,11 +290,11 @@ def float_turnover(spark, raw_dir):
     )
 
 
-def approx_margin_quantiles_by_sector(spark, raw_dir, accuracy: int = 10000):
+def approx_margin_quantiles_by_sector(spark, raw_dir, accuracy: int = 10000, root=None):
     """Approximate quartiles of quarterly net margin per sector and fiscal year (mergeable sketches)."""
-    wh = Warehouse(spark, raw_dir)
-    latest = wh.latest_statements("fact_income_statement").where(F.col("net_margin").isNotNull())
-    sectors = wh.dim_company_latest().select("id", "sector")
+    wh = Warehouse(spark, raw_dir, root)
+    latest = wh.latest_statements("fact_income_statement", ["net_margin"]).where(F.col("net_margin").isNotNull())
+    sectors = wh.dim_company_latest(["sector"])
     joined = latest.join(sectors, "id", "inner")
     agg = joined.groupBy("sector", "year").agg(
         F.count(F.lit(1)).alias("n"),

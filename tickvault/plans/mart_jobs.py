@@ -24,7 +24,7 @@ from tickvault.operators.storage import (
     read_table,
     replace_table,
 )
-from tickvault.plans.warehouse import Warehouse
+from tickvault.plans.warehouse import STATEMENT_FEEDS, Warehouse
 from tickvault.sources import calendar as cal
 
 # Lookup layout per fact: the columns files are range-clustered and sorted on.
@@ -104,16 +104,13 @@ def build_dim_date(wh: Warehouse, start=None, end=None, check_coverage: bool = T
     """Calendar through the CSV seed into the replaced dim_date table.
 
     With the default span every staged business date must fall inside the
-    calendar; a date outside it fails the job.
+    calendar; a date outside it fails the job before the table is replaced.
     """
-    default = start is None and end is None
-    start = start or cal.DEFAULT_START
-    end = end or cal.DEFAULT_END
+    start, end = cal._as_date(start or cal.DEFAULT_START), cal._as_date(end or cal.DEFAULT_END)
     path = wh.path("marts", "dim_date")
-    replace_table(M.dim_date(wh.calendar(start, end)), path)
+    default = (start, end) == (cal._as_date(cal.DEFAULT_START), cal._as_date(cal.DEFAULT_END))
     if default and check_coverage:
-        lo = int(cal._as_date(start).strftime("%Y%m%d"))
-        hi = int(cal._as_date(end).strftime("%Y%m%d"))
+        lo, hi = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
         outside = (
             wh.all_staged_date_keys()
             .where(F.col("date_key").isNotNull() & ~F.col("date_key").between(lo, hi))
@@ -123,6 +120,7 @@ def build_dim_date(wh: Warehouse, start=None, end=None, check_coverage: bool = T
         if outside:
             row = outside[0]
             raise ValueError(f"{row['feed']} has date_key {row['date_key']} outside the calendar {lo}..{hi}")
+    replace_table(M.dim_date(wh.calendar(start, end)), path)
     return wh.spark.read.parquet(path).select(*M.DIM_DATE_COLUMNS)
 
 
@@ -143,7 +141,8 @@ def load_fact(wh: Warehouse, name: str, df: DataFrame | None = None) -> DataFram
 def merge_market_fact(wh: Warehouse, build: DataFrame, keys=MARKET_MERGE_KEY, name="fact_market_quotes"):
     """Merge a market snapshot build into its day-partitioned target."""
     path = wh.path("marts", name)
-    merge_upsert(wh.spark, build, path, keys=keys, partition_col="date_key", sort_by=["id"])
+    merge_upsert(wh.spark, build, path, keys=keys, partition_col="date_key", sort_by=["id"],
+                 unique_source=tuple(keys) == MARKET_LATEST_KEY)
     return read_market_fact(wh.spark, path, like=build)
 
 
@@ -272,7 +271,9 @@ LATEST_KEYS = {
     "fact_balance_sheet": ("id", "year", "quarter"),
     "fact_cash_flow": ("id", "year", "quarter"),
 }
-STATEMENT_FACTS = ("fact_income_statement", "fact_balance_sheet", "fact_cash_flow")
+STATEMENT_FACTS = tuple(STATEMENT_FEEDS)
+FACT_FEEDS = {"fact_dividends": "company_dividends", "fact_earnings": "earnings_reports", "fact_splits": "stock_splits",
+              **STATEMENT_FEEDS}
 
 
 def load_fact_latest(wh: Warehouse, name: str, raw=None, path: str | None = None) -> DataFrame:
@@ -287,9 +288,7 @@ def load_fact_latest(wh: Warehouse, name: str, raw=None, path: str | None = None
     """
     from tickvault.operators.staging import stage
 
-    feed = {"fact_dividends": "company_dividends", "fact_earnings": "earnings_reports",
-            "fact_splits": "stock_splits", "fact_income_statement": "income_stmt",
-            "fact_balance_sheet": "balance_sheet_stmt", "fact_cash_flow": "cash_flow_stmt"}[name]
+    feed = FACT_FEEDS[name]
     builders = {"fact_dividends": M.fact_dividends, "fact_earnings": M.fact_earnings, "fact_splits": M.fact_splits,
                 "fact_income_statement": M.fact_income_statement, "fact_balance_sheet": M.fact_balance_sheet,
                 "fact_cash_flow": M.fact_cash_flow}
@@ -304,7 +303,7 @@ def load_fact_latest(wh: Warehouse, name: str, raw=None, path: str | None = None
     latest = latest_per_key(fact, keys).select(*FACT_COLUMNS[name], *extra)
     path = path or wh.path("marts", f"{name}_latest")
     merge_upsert(wh.spark, latest, path, keys=keys + ([] if part in keys else [part]), partition_col=part,
-                 null_safe=True, sort_by=[k for k in keys if k != part])
+                 null_safe=True, sort_by=[k for k in keys if k != part], unique_source=True)
     out = read_table(wh.spark, path)
     if out is None:
         return latest.select(*FACT_COLUMNS[name]).limit(0)
@@ -317,10 +316,40 @@ def income_statement_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00")
     Two runs (loads before ``before``, then all loads) upsert into a target
     partitioned by fiscal year; restated figures end with their newest values.
     """
+    return _two_latest_loads(spark, raw_dir, "fact_income_statement", before)
+
+
+def balance_sheet_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
+    """Keep one balance sheet per (id, year, quarter), the latest load replacing earlier ones."""
+    return _two_latest_loads(spark, raw_dir, "fact_balance_sheet", before)
+
+
+def cash_flow_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
+    """Keep one cash-flow statement per (id, year, quarter), the latest load replacing earlier ones."""
+    return _two_latest_loads(spark, raw_dir, "fact_cash_flow", before)
+
+
+def dividends_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
+    """Keep one dividend per (id, date_key), the latest load replacing earlier ones."""
+    return _two_latest_loads(spark, raw_dir, "fact_dividends", before)
+
+
+def earnings_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
+    """Keep one earnings report per (id, date_key, last_updated), the latest load replacing earlier ones."""
+    return _two_latest_loads(spark, raw_dir, "fact_earnings", before)
+
+
+def splits_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
+    """Keep one stock split per (id, date_key), the latest load replacing earlier ones."""
+    return _two_latest_loads(spark, raw_dir, "fact_splits", before)
+
+
+def _two_latest_loads(spark, raw_dir, name: str, before) -> DataFrame:
+    """Upsert a fact from the loads before ``before``, then from all loads."""
     wh = Warehouse(spark, raw_dir)
-    raw = wh.raw("income_stmt")
-    load_fact_latest(wh, "fact_income_statement", raw.where(F.col("ingestion_ts") < F.lit(_ts(before))))
-    return load_fact_latest(wh, "fact_income_statement", raw)
+    raw = wh.raw(FACT_FEEDS[name])
+    load_fact_latest(wh, name, raw.where(F.col("ingestion_ts") < F.lit(_ts(before))))
+    return load_fact_latest(wh, name, raw)
 
 
 def fact_table_layout(spark, raw_dir):

@@ -106,8 +106,8 @@ def company_ratio_clusters(spark, raw_dir, k: int = 4, seed: int = 7):
     and its distance to the cluster centre.
     """
     wh = Warehouse(spark, raw_dir)
-    inc = latest_quarter(wh.latest_statements("fact_income_statement"), RATIO_FEATURES[:4])
-    bal = latest_quarter(wh.latest_statements("fact_balance_sheet"), RATIO_FEATURES[4:])
+    inc = latest_quarter(wh.latest_statements("fact_income_statement", RATIO_FEATURES[:4]), RATIO_FEATURES[:4])
+    bal = latest_quarter(wh.latest_statements("fact_balance_sheet", RATIO_FEATURES[4:]), RATIO_FEATURES[4:])
     names = wh.ids().df.select(F.col("company_id").alias("id"), "symbol")
     feats = inc.join(bal, "id", "full").join(names, "id", "inner")
     feats = feats.select("id", "symbol", *[F.col(c).cast("double").alias(c) for c in RATIO_FEATURES]).cache()

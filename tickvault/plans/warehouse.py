@@ -3,7 +3,8 @@
 A :class:`Warehouse` knows where the raw tables are (``raw_dir``), where the
 job may write (``root``, a fresh folder below the shared checkpoint root
 unless given) and the build time stamped on rows.  It stages feeds lazily,
-writes the company id map once, and builds the marts on demand.
+writes the company id map once, and builds the marts on demand.  Below a given
+root, the marts that questions read are kept for the next question.
 """
 
 from __future__ import annotations
@@ -19,8 +20,13 @@ from tickvault.operators.staging import enforce_contract, stage
 from tickvault.operators.storage import read_table
 from tickvault.session import configure, scratch_dir
 from tickvault.sources import calendar as cal
-from tickvault.sources.raw import RAW_FEEDS, read_raw
+from tickvault.sources.raw import MARKET_FEEDS, RAW_FEEDS, read_raw
 
+STATEMENT_FEEDS = {
+    "fact_income_statement": "income_stmt",
+    "fact_balance_sheet": "balance_sheet_stmt",
+    "fact_cash_flow": "cash_flow_stmt",
+}
 LAYERS = ("staging", "marts", "seeds", "tests", "_staging")
 
 
@@ -28,6 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None, run_ts=None):
         self.spark = configure(spark)
         self.raw_dir = raw_dir
+        self.keeps_marts = root is not None
         self.root = (root or scratch_dir(spark, "warehouse")).rstrip("/")
         self.run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self._raw_override: dict = {}
@@ -98,8 +105,33 @@ class Warehouse:
     def dim_company(self) -> DataFrame:
         return M.dim_company(self.staged("company_profile"), self.ids(), self.run_ts)
 
-    def dim_company_latest(self) -> DataFrame:
-        return M.dim_company_latest(self.staged("company_profile", lineage=True), self.ids(), self.run_ts)
+    def dim_company_latest(self, columns=None) -> DataFrame:
+        """One row per company id; with ``columns``, only those beside the id."""
+        def build(columns=columns):
+            return M.dim_company_latest(self.staged("company_profile", lineage=True), self.ids(), self.run_ts, columns)
+
+        if not self.keeps_marts:
+            return build()
+        kept = self.kept("dim_company_latest", ("company_profile",), lambda: build(None))
+        return kept.select("id", *columns) if columns else kept
+
+    # -- kept marts --------------------------------------------------------------
+    def kept(self, name: str, feeds, build) -> DataFrame:
+        """A mart stored below a given root, built once for each state of its raw tables.
+
+        Raw tables only grow, so their row counts and highest ids name their
+        state; reading those touches no JSON.  New company symbols get their
+        ids before a build.  Earlier states stay on disk.
+        """
+        state = []
+        for feed in dict.fromkeys(("company_profile", *feeds)):
+            rows, top = self.raw(feed).agg(F.count(F.lit(1)), F.max("id")).first()
+            state.append(f"{rows}.{top or 0}")
+        path = self.path("marts", f"{name}-by-state/{'-'.join(state)}")
+        if read_table(self.spark, path) is None:
+            self.extend_ids()
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- facts -----------------------------------------------------------------
     def fact(self, name: str, lineage: bool = False) -> DataFrame:
@@ -119,18 +151,33 @@ class Warehouse:
         feed, build = builders[name]
         return build(self.staged(feed, lineage=lineage), self.ids(), self.run_ts, lineage=lineage)
 
-    def market_latest(self) -> DataFrame:
-        """Market snapshot, one row per (id, date_key), the latest load of each feed winning."""
-        return M.fact_market_quotes_latest(
-            self.staged("stock_quotes", lineage=True),
-            self.staged("price_changes", lineage=True),
-            self.staged("shares_float", lineage=True),
-            self.ids(),
-            self.run_ts,
-        )
+    def market_latest(self, columns=None) -> DataFrame:
+        """Market snapshot, one row per (id, date_key), the latest load of each feed winning.
+
+        With ``columns``, only those beside the key.
+        """
+        wanted = ["id", "date_key", *columns] if columns else M.FACT_MARKET_COLUMNS
+
+        def build(wanted=wanted):
+            staged = [self.staged(feed, lineage=True) for feed in MARKET_FEEDS]
+            return M.fact_market_quotes_latest(*staged, self.ids(), self.run_ts, wanted)
+
+        if not self.keeps_marts:
+            return build()
+        return self.kept("market_latest", MARKET_FEEDS, lambda: build(M.FACT_MARKET_COLUMNS)).select(*wanted)
+
+    def latest_statements(self, name: str, columns=None) -> DataFrame:
+        """A statement fact, one row per (id, year, quarter), the latest load winning.
+
+        With ``columns``, only those beside the key.
+        """
+        def build(columns=columns):
+            return M.latest_statement_rows(self.fact(name, lineage=True), columns)
 
-    def latest_statements(self, name: str) -> DataFrame:
-        return M.latest_statement_rows(self.fact(name, lineage=True))
+        if not self.keeps_marts:
+            return build()
+        kept = self.kept(f"{name}_latest", (STATEMENT_FEEDS[name],), lambda: build(None))
+        return kept.select("id", "year", "quarter", *columns) if columns else kept
 
     def all_staged_date_keys(self) -> DataFrame:
         """``feed, date_key`` of every staged feed that carries a business date."""

@@ -139,13 +139,13 @@ def fetch_responses(plan: DataFrame, transport_for, partitions: int = 1, waits=R
 
     def run(batches):
         for pdf in batches:
-            out = []
+            # One frame per request: a worker never holds the bodies of more than one.
             for request in pdf.to_dict("records"):
                 request = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in request.items()}
-                out.extend(_fetch_one(request, transport_for(request), waits, sleep))
-            frame = pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames())
-            for c in ("page", "attempt", "status_code", "elapsed_ms"):
-                frame[c] = frame[c].astype("Int32")
-            yield frame
+                out = _fetch_one(request, transport_for(request), waits, sleep)
+                frame = pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames())
+                for c in ("page", "attempt", "status_code", "elapsed_ms"):
+                    frame[c] = frame[c].astype("Int32")
+                yield frame
 
     return plan.select(*cols).repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)

@@ -50,10 +50,6 @@ def read_raw(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(raw_path(base_dir, feed))
 
 
-def read_all_raw(spark: SparkSession, base_dir: str) -> dict:
-    return {feed: read_raw(spark, base_dir, feed) for feed in RAW_FEEDS}
-
-
 def as_array(variant_col: str = "_doc"):
     """A parsed document as ``array<variant>``; anything but a JSON array fails the job.
 
