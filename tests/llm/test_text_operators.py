@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tickvault.llm import lm_scoring
 from tickvault.llm.decontamination import find_contamination
 from tickvault.llm.exact_dedup import build_directory, find_copies
 from tickvault.llm.jaccard_join import group_near_duplicates
@@ -166,3 +167,31 @@ def test_language_model(spark, docs, texts, nothing):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
     assert score_texts(spark, nothing, nothing).count() == 0
     assert score_texts(spark, docs, nothing).where("n_known > 0").count() == 0
+
+
+def test_language_model_holds_every_pair(spark, docs, texts, monkeypatch):
+    tokens = {k: [*WORD.findall(lower(t)), None] for k, t in texts.items()}
+    n = Counter(w for ws in tokens.values() for w in ws)
+    pairs = Counter(p for ws in tokens.values() for p in zip(ws, ws[1:]))
+    held = {p: 1.3 ** math.floor(math.log(c) / math.log(1.3) + 1e-9) for p, c in pairs.items()}
+    after = Counter()
+    for (a, _), c in held.items():
+        after[a] += c
+    p = {w: (c + 0.1) / (sum(n.values()) + 0.1 * (len(n) + 1)) for w, c in n.items()}
+    expected = {
+        k: math.log10(p[ws[0]]) + sum(math.log10((held[a, b] + 100 * p[b]) / (after[a] + 100)) for a, b in zip(ws, ws[1:]))
+        for k, ws in tokens.items()
+    }
+    whole = {r.id: r.score for r in score_texts(spark, docs, docs).collect()}
+    assert whole == pytest.approx(expected, rel=0.005)
+    monkeypatch.setattr(lm_scoring, "BYTES_PER_GROUP", 60_000)
+    monkeypatch.setattr(lm_scoring, "WORD_SHARE", 0.002)  # most words are scored by the join
+    parts = {r.id: r.score for r in score_texts(spark, docs, docs, block_bytes=1).collect()}
+    assert parts == pytest.approx(expected, rel=0.005)
+
+
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    rows = [(k, "so it goes " * 20_000) for k in range(20)] + [(20, "old ferry")]
+    asked = spark.createDataFrame([(1, "old ferry"), (2, "ferry old")], "doc_id long, text string")
+    got = {r.id: r for r in score_texts(spark, asked, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].score > got[2].score + 1

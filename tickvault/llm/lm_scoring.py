@@ -1,24 +1,24 @@
-"""Language-model scores from a log-frequency Bloom filter of word pairs.
-
-The model counts single words and pairs of neighbouring words over the whole
-corpus.  Counts are gathered as packed arrays: each task counts its own texts
-first, so a frequent word costs one entry per task.
-
-What goes to the workers is bounded by shares of the corpus, not by its size:
-words that make up ``WORD_SHARE`` of all tokens or more (at most 4,194,304) with
-their counts, and pairs that make up ``PAIR_SHARE`` or more (at most 262,144) in a
-Bloom filter.  In a corpus with fewer tokens than that every word and pair is
-held.  The filter stores a pair once for every level up to the logarithm of its
-count; a reader probes level after level until one is missing.
-
-A held pair has the probability of its smoothed count; the rest of a word's
-successors share what is left in proportion to their own frequency.  Rarer
-words are scored by a join with the full word counts.
+"""Language-model scores from log-frequency Bloom filters of word pairs.
+
+The model counts every pair of neighbouring words over the whole corpus; a word's
+own count is that of the pairs it begins.  Counts are gathered as packed arrays:
+each task counts its own texts first, so a frequent pair costs few entries.
+
+Pairs are dealt into groups by hash, and the workers make one Bloom filter of each
+group.  A filter stores a pair once for every level up to the logarithm of its
+count; a reader probes level after level until one is missing.  Filters are
+broadcast in blocks of at most ``BLOCK_BYTES``, one block per pass over the texts,
+so a larger corpus means more passes and not a larger broadcast.
+
+A pair's count is smoothed by its second word's own frequency.  Words that make up
+``WORD_SHARE`` of all tokens or more (at most 4,194,304) are broadcast with their
+counts; rarer words are scored by a join with the full word counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,9 +30,12 @@ from tickvault.llm.common import id_and_text, lists, map_arrow, stored
 from tickvault.llm.text_words import mix, slices, words
 
 WORD_SHARE = 2.0**-22
-PAIR_SHARE = 2.0**-18
 #: Text that one group of packed counts covers, about.
 BYTES_PER_GROUP = 12_000_000
+#: Filters that are broadcast at a time.
+BLOCK_BYTES = 128 << 20
+#: Tokens that a task counts before it passes the counts on.
+TOKENS_PER_COUNT = 4_000_000
 #: Ratio of neighbouring count levels, and filter bits and probes per stored level.
 LEVEL_RATIO, BITS_PER_ENTRY, PROBES = 1.3, 16, 6
 #: How many tokens the single-word frequencies weigh in a pair's probability.
@@ -49,195 +52,237 @@ def token_stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A pair of word numbers as one key."""
-    return (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
+    """A pair of token hashes as one hash."""
+    return mix(left) + right
 
 
-def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def group_of(keys: np.ndarray, groups: int) -> np.ndarray:
+    """The group that holds each pair."""
+    return (mix(keys) % np.uint64(groups)).astype(np.int64)
 
 
-def _local_counts(groups: int, frequent):
-    """Packed counts of one task's tokens, or of the pairs whose words are both ``frequent``."""
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys, and where each distinct one begins in it."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        waiting, size = [], 0
 
-        def merged():
-            found = np.concatenate([keys, *waiting])
-            return _sum_by_key(found, np.concatenate([counts, np.ones(len(found) - len(keys), np.int64)]))
+def _local_counts(groups: int):
+    """Packed counts of one task's pairs.  An end token counts as followed by itself."""
 
+    def packed(left: np.ndarray, right: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys = pair_key(left, right)
+        order, first = _runs(keys)
+        counts = np.diff(np.append(first, len(keys)))
+        keys, left = keys[order[first]], left[order[first]]
+        group = group_of(keys, groups)
+        order = np.argsort(group, kind="stable")
+        columns, fence = [x[order] for x in (keys, left, counts)], np.searchsorted(group[order], np.arange(groups + 1))
+        for k in np.flatnonzero(np.diff(fence)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k], pa.int32()), *(pa.array([x[fence[k] : fence[k + 1]].tobytes()], pa.binary()) for x in columns)],
+                ["part", "keys", "lefts", "counts"],
+            )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, first = token_stream(part.column("text"))
-                if frequent is not None:
-                    code, held = _find(frequent.value, tokens)
-                    both = held[:-1] & held[1:]
-                    both[first[1:-1] - 1] = False  # no pair across texts
-                    tokens = pair_key(code[:-1], code[1:])[both]
-                waiting.append(tokens)
+                right = np.append(tokens[1:], END)
+                right[first[1:] - 1] = END  # no pair across texts
+                waiting.append((tokens, right))
                 size += len(tokens)
-                if size > 4_000_000:
-                    (keys, counts), waiting, size = merged(), [], 0
-        keys, counts = merged()
-        group = (mix(keys) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        keys, counts, fence = keys[order], counts[order], np.searchsorted(group[order], np.arange(groups + 1))
-        for k, (a, b) in enumerate(zip(fence[:-1], fence[1:])):
-            if b > a:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k], pa.int32()), pa.array([keys[a:b].tobytes()], pa.binary()),
-                     pa.array([counts[a:b].tobytes()], pa.binary())], ["part", "keys", "counts"],
-                )
+                if size > TOKENS_PER_COUNT:
+                    yield from packed(*map(np.concatenate, zip(*waiting)))
+                    waiting, size = [], 0
+        if waiting:
+            yield from packed(*map(np.concatenate, zip(*waiting)))
 
     return run
 
 
-def _merge_counts(least: int):
-    def run(table: pa.Table) -> pa.Table:
-        join = lambda name: b"".join(x.as_py() for x in table.column(name))
-        keys, counts = _sum_by_key(np.frombuffer(join("keys"), np.uint64), np.frombuffer(join("counts"), np.int64))
-        keep = counts >= least
-        return pa.table({"key": keys[keep].view(np.int64), "n": counts[keep]})
+def level_of(counts: np.ndarray) -> np.ndarray:
+    """The highest level that a count reaches; a count of one has level 1."""
+    return 1 + np.floor(np.log(counts) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
 
-    return run
 
+def count_of(level: np.ndarray) -> np.ndarray:
+    """The count that a level stands for, 0 for none."""
+    return np.where(level > 0, LEVEL_RATIO ** (level - 1.0), 0.0)
 
-def count_tokens(texts: DataFrame, groups: int, frequent=None, least: int = 1) -> DataFrame:
-    """Exact counts (``key``, ``n``) of all tokens, or of pairs of ``frequent`` words, that occur ``least`` times."""
-    packed = map_arrow(texts.select("text"), _local_counts(groups, frequent), [], "part int, keys binary, counts binary")
-    return packed.groupBy("part").applyInArrow(_merge_counts(least), "key bigint, n bigint")
 
+def _places(keys: np.ndarray, level: int, bits: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """Where a filter of so many bits marks keys that reach a level."""
+    a = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    step = (a >> np.uint64(32)) | np.uint64(1)
+    for k in range(PROBES):
+        yield ((a + np.uint64(k) * step) % bits).astype(np.int64)
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of keys in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return place, table[place] == keys
 
-
-class LogCountFilter:
+def count_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """A Bloom filter that holds each key once per level of its count."""
+    level = level_of(counts)
+    bits = max(1024, int(level.sum()) * BITS_PER_ENTRY)
+    cells = np.zeros(bits, bool)
+    for k in range(1, int(level.max(initial=0)) + 1):
+        keys, level = keys[level >= k], level[level >= k]
+        for place in _places(keys, k, np.uint64(bits)):
+            cells[place] = True
+    return np.packbits(cells, bitorder="little").tobytes()
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.least = int(counts.min()) if len(counts) else 1
-        level = self.level_of(counts)
-        self.bits = max(1024, int(level.sum()) * BITS_PER_ENTRY)
-        self.cells = np.zeros(self.bits // 8 + 1, np.uint8)
-        for k in range(1, int(level.max(initial=0)) + 1):
-            for bit in self._bits(keys[level >= k], k):
-                np.bitwise_or.at(self.cells, bit >> 3, np.uint8(1) << (bit & 7).astype(np.uint8))
 
-    def level_of(self, counts: np.ndarray) -> np.ndarray:
-        return 1 + np.floor(np.log(counts / self.least) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
+class PairFilters:
+    """The filters of the groups from ``first`` on; a group without pairs has an empty one."""
 
-    def count_of(self, level: np.ndarray) -> np.ndarray:
-        """The count that a level stands for, 0 for none."""
-        return np.where(level > 0, self.least * LEVEL_RATIO ** (level - 1.0), 0.0)
+    def __init__(self, groups: int, first: int, filters: list[bytes]):
+        self.groups, self.first = groups, first
+        self.size = np.array([len(x) for x in filters], np.int64)
+        self.cells = np.frombuffer(b"".join(filters), np.uint8)
 
-    def _bits(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        a = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-        step = (a >> np.uint64(32)) | np.uint64(1)
-        for k in range(PROBES):
-            yield ((a + np.uint64(k) * step) % np.uint64(self.bits)).astype(np.int64)
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each pair belongs to one of these groups."""
+        group = group_of(keys, self.groups) - self.first
+        return (group >= 0) & (group < len(self.size))
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Probe level after level until one is missing."""
-        out, alive, level, inside = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1, None
+        group = group_of(keys, self.groups) - self.first
+        start, bits = (np.cumsum(self.size) - self.size)[group], (8 * self.size[group]).astype(np.uint64)
+        out, alive, level = np.zeros(len(keys), np.int64), np.flatnonzero(bits), 1
         while len(alive):
-            for bit in self._bits(keys[alive], level):
-                alive_here = (self.cells[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-                inside = alive_here if inside is None else inside & alive_here
-            alive, inside = alive[inside], None
+            inside = np.ones(len(alive), bool)
+            for bit in _places(keys[alive], level, bits[alive]):
+                inside &= (self.cells[start[alive] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 > 0
+            alive = alive[inside]
             out[alive] = level
             level += 1
         return out
 
 
-class Model(NamedTuple):
-    """What the workers need to score texts."""
+def _merge_counts(table: pa.Table) -> pa.Table:
+    """One group's filter, and of each word the pairs in the group that it begins: their count, exact and as held."""
+    keys, left, counts = (
+        np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
+        for name, kind in (("keys", np.uint64), ("lefts", np.uint64), ("counts", np.int64))
+    )
+    order, first = _runs(keys)
+    keys, left, counts = keys[order[first]], left[order[first]], np.add.reduceat(counts[order], first)
+    follows = left != END
+    cells = count_filter(keys[follows], counts[follows])
+    held = np.where(follows, count_of(level_of(counts)), 0.0)
+    order, first = _runs(left)
+    return pa.table({
+        "part": pa.array(np.full(len(first), table.column("part")[0].as_py(), np.int32)),
+        "cells": pa.array([cells] + [None] * (len(first) - 1), pa.binary()),
+        "key": left[order[first]].view(np.int64), "n": np.add.reduceat(counts[order], first),
+        "held": np.add.reduceat(held[order], first),
+    })
+
+
+def count_pairs(texts: DataFrame, groups: int) -> DataFrame:
+    """Count all pairs: ``part`` (the group) ``, cells`` (its filter, in one row) ``, key`` (a word) ``, n, held``."""
+    packed = map_arrow(texts.select("text"), _local_counts(groups), [], "part int, keys binary, lefts binary, counts binary")
+    return packed.groupBy("part").applyInArrow(_merge_counts, "part int, cells binary, key bigint, n bigint, held double")
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of keys in a sorted table, and whether they are there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
 
-    words: np.ndarray  # sorted hashes of the frequent words
-    log_p: np.ndarray  # their log10 probability
-    code: np.ndarray  # their number among the words that occur in pairs, or -1
-    total: np.ndarray  # by number: tokens after the word
-    log_rest: np.ndarray  # by number: log10 of what a successor outside the filter keeps of its own probability
-    pairs: LogCountFilter
 
+class Words(NamedTuple):
+    """The frequent words."""
 
-def _arrays(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frame.toArrow()
-    keys, n = (table.column(c).to_numpy().astype(t, copy=False) for c, t in (("key", np.int64), ("n", np.int64)))
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], n[order]
+    hashes: np.ndarray  # sorted
+    p: np.ndarray  # their probability
+    log_after: np.ndarray  # log10 of what their successors' probabilities are divided by
 
 
-def fit(spark: SparkSession, texts: DataFrame) -> tuple[Model, DataFrame, int, int]:
-    """Count the tokens of ``texts`` (``id``, ``text``): the model, the counts of all words, and the numbers of tokens
-    and of distinct ones."""
+class Model(NamedTuple):
+    """What is known of the training texts."""
+
+    words: Words
+    counts: DataFrame  # of all words: key, n, held
+    tokens: int
+    distinct: int
+    pairs: DataFrame
+    groups: int
+
+    def blocks(self, block_bytes: int) -> Iterator[PairFilters]:
+        """The filters of all groups, some at a time."""
+        filters = self.pairs.where("cells IS NOT NULL")
+        size = np.zeros(self.groups, np.int64)
+        for r in filters.select("part", F.octet_length("cells").alias("size")).collect():
+            size[r["part"]] = r["size"]
+        first = 0
+        while first < self.groups:
+            stop = max(first + 1, int(np.searchsorted(np.cumsum(size[first:]), block_bytes, side="right")) + first)
+            rows = filters.where(F.col("part").between(first, stop - 1)).select("part", "cells").toArrow().to_pylist()
+            cells = {r["part"]: r["cells"] for r in rows}
+            yield PairFilters(self.groups, first, [cells.get(k, b"") for k in range(first, stop)])
+            first = stop
+
+
+def fit(spark: SparkSession, texts: DataFrame) -> Model:
+    """Count the words and pairs of ``texts`` (``id``, ``text``)."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // BYTES_PER_GROUP
-    counts = stored(spark, count_tokens(texts, groups), "word-counts")
+    pairs = stored(spark, count_pairs(texts, groups), "pair-counts")
+    counts = stored(spark, pairs.groupBy("key").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    hashes, n = _arrays(counts.where(F.col("n") >= max(1.0, tokens * WORD_SHARE)))
-    p = (n + 0.1) / (tokens + 0.1 * (distinct + 1))
-
-    paired = n >= max(1.0, tokens * PAIR_SHARE)
-    code = np.where(paired, np.cumsum(paired) - 1, -1)
-    frequent = spark.sparkContext.broadcast(hashes[paired])
-    keys, pair_n = _arrays(count_tokens(texts, groups, frequent, max(1, int(np.ceil(tokens * PAIR_SHARE)))))
-    pairs = LogCountFilter(keys, pair_n)
-    held = pairs.count_of(pairs.level_of(pair_n))
-    left, right = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    per_word = lambda values: np.bincount(left, values, minlength=int(paired.sum()))
-    total, p_paired = n[paired].astype(float), p[paired]
-    taken = (per_word(held) + PRIOR_TOKENS * per_word(p_paired[right])) / (total + PRIOR_TOKENS)
-    rest = np.maximum(1 - taken, 1e-6) / np.maximum(1 - per_word(p_paired[right]), 1e-6)
-    return Model(hashes, np.log10(p), code, total, np.log10(rest), pairs), counts, tokens, distinct
-
-
-def _score(model):
+    table = counts.where(F.col("n") >= max(1.0, tokens * WORD_SHARE)).toArrow()
+    hashes, n, held = (table.column(c).to_numpy() for c in ("key", "n", "held"))
+    hashes = hashes.astype(np.int64, copy=False).view(np.uint64)
+    order = np.argsort(hashes)
+    p = (n[order].astype(float) + 0.1) / (tokens + 0.1 * (distinct + 1))
+    frequent = Words(hashes[order], p, np.log10(1 + held[order].astype(float) / PRIOR_TOKENS))
+    return Model(frequent, counts, tokens, distinct, pairs, groups)
+
+
+def _score(frequent, filters):
+    """Score the tokens whose pair with the token before belongs to ``filters``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
+        w, pairs = frequent.value, filters.value
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, first = token_stream(part.column("text"))
-                place, known = _find(m.words, tokens)
-                log_p = np.where(known, m.log_p[place], 0.0) if len(m.words) else np.zeros(len(tokens))
-                code = np.where(known, m.code[place], -1) if len(m.words) else np.full(len(tokens), -1)
-                score = log_p.copy()
-                after = code[:-1] >= 0
-                after[first[1:-1] - 1] = False  # the first word of a text follows nothing
-                after = np.flatnonzero(after)
-                left, right = code[after], code[after + 1]
-                score[after + 1] += m.log_rest[left]
-                both = np.flatnonzero(right >= 0)
-                level = m.pairs.levels(pair_key(left[both], right[both]))
-                both, level = both[level > 0], level[level > 0]
-                at = after[both] + 1
-                score[at] = np.log10(
-                    (m.pairs.count_of(level) + PRIOR_TOKENS * 10 ** log_p[at]) / (m.total[left[both]] + PRIOR_TOKENS)
-                )
                 text = np.repeat(np.arange(len(part)), np.diff(first))
+                keys = pair_key(np.concatenate([[END], tokens[:-1]]), tokens)
+                follows = np.ones(len(tokens), bool)
+                follows[first[:-1]] = False  # the first word of a text follows nothing
+                here = np.flatnonzero(pairs.holds(keys))
+                tokens, text, keys, follows = tokens[here], text[here], keys[here], follows[here]
+                distinct, place = np.unique(keys, return_inverse=True)
+                level = np.where(follows, pairs.levels(distinct)[place], 0)
+                place, known = _find(w.hashes, tokens)
+                rare, place = ~known, place[known]
+                p = w.p[place]
+                total = lambda values: pa.array(np.bincount(text[known], values, minlength=len(part)).astype(float))
+                unknown = pa.StructArray.from_arrays(
+                    [pa.array(tokens[rare].view(np.int64)), pa.array(level[rare].astype(np.int32))], ["key", "level"]
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
-                        pa.array(np.add.reduceat(log_p, first[:-1])), pa.array(np.add.reduceat(score, first[:-1])),
-                        lists(tokens[~known].view(np.int64), text[~known], len(part)),
+                        *(part.column(c) for c in ("id", "row")), pa.array(np.bincount(text, minlength=len(part))),
+                        pa.array(np.bincount(text[known], minlength=len(part))), total(np.log10(p)),
+                        total(np.log10(p + count_of(level[known]) / PRIOR_TOKENS) - w.log_after[place]),
+                        lists(unknown, text[rare], len(part)),
                     ],
-                    ["id", "n_tokens", "n_frequent", "base", "score", "rare"],
+                    ["id", "row", "n_tokens", "n_known", "base", "score", "rare"],
                 )
 
     return run
 
 
 def score_texts(
-    spark: SparkSession, docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    spark: SparkSession, docs: DataFrame, training: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Score every text with a model of ``training`` (same columns).
 
@@ -246,25 +291,34 @@ def score_texts(
     ``score`` (log10 probability of the text).  A null or empty text is its end token alone; repeated rows are scored
     alike; without training texts all tokens are equally likely.
     """
-    model, counts, tokens, distinct = fit(spark, id_and_text(training, id_col, text_col))
-    shared = spark.sparkContext.broadcast(model)
-    scored = map_arrow(
-        id_and_text(docs, id_col, text_col), _score(shared), ["id"],
-        "n_tokens bigint, n_frequent bigint, base double, score double, rare array<bigint>",
-    )
-    scored = stored(spark, scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    count = F.coalesce("n", F.lit(0))
-    rare = (
-        scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row").agg(
-            F.sum(F.log10((count + 0.1) / (tokens + 0.1 * (distinct + 1)))).alias("rare_score"),
-            F.sum((count > 0).cast("long")).alias("n_rare"),
+    model = fit(spark, id_and_text(training, id_col, text_col))
+    frequent = spark.sparkContext.broadcast(model.words)
+    texts = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    passes = []
+    for filters in model.blocks(block_bytes):
+        if not passes and filters.first + len(filters.size) < model.groups:
+            texts = stored(spark, texts, "numbered-texts")  # all passes must see the same row numbers
+        shared = spark.sparkContext.broadcast(filters)
+        scored = map_arrow(
+            texts, _score(frequent, shared), ["id", "row"],
+            "n_tokens bigint, n_known bigint, base double, score double, rare array<struct<key:bigint,level:int>>",
         )
+        passes.append(stored(spark, scored if not passes else scored.drop("id"), "text-scores"))
+        shared.destroy()
+    n, held = F.coalesce("n", F.lit(0)), F.coalesce("held", F.lit(0.0))
+    p = (n + 0.1) / (model.tokens + 0.1 * (model.distinct + 1))
+    count = F.when(F.col("level") > 0, F.pow(F.lit(LEVEL_RATIO), F.col("level") - 1)).otherwise(0.0)
+    rare = reduce(DataFrame.unionAll, [x.select("row", F.inline("rare")) for x in passes]).join(model.counts, "key", "left").select(
+        "row", F.lit(0).cast("long").alias("n_tokens"), (n > 0).cast("long").alias("n_known"), F.log10(p).alias("base"),
+        (F.log10(p + count / PRIOR_TOKENS) - F.log10(1 + held / PRIOR_TOKENS)).alias("score"),
     )
-    rare_score = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + rare_score).alias("base_score"),
-        (F.col("score") + rare_score).alias("score"),
+    sums = ["n_tokens", "n_known", "base", "score"]
+    rest = reduce(DataFrame.unionAll, [x.select("row", *sums) for x in passes[1:]], rare)
+    rest = rest.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in sums))
+    n_tokens, n_known, base, score = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in sums)
+    return passes[0].join(rest, "row", "left").select(
+        "id", n_tokens.alias("n_tokens"), n_known.alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), score.alias("score"),
     )
 
 
