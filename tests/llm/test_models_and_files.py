@@ -107,6 +107,20 @@ def test_main_text(spark):
     assert len(got[1]) == 3 and got[2] == got[3] == got[4] == []
 
 
+@pytest.mark.parametrize("tag", ["button", "select", "noscript", "iframe", "svg", "textarea", "template"])
+def test_a_forgotten_end_tag_hides_no_text_after_it(tag):
+    model = train(LABELLED_PAGES)
+    body = "It rained for a week, and the river rose to the old bridge. " * 3
+    article = f"<article><h1>Rain</h1><p>{body}</p></article>"
+    expected = [["Rain", " ".join(body.split())]]
+    assert extract(model, [f"<head><title>T</title><body>{article}"]) == expected
+    assert extract(model, [f"<head><title>T</title><meta name=a>{article}"]) == expected
+    for before in (f"<{tag}>Menu", f"<div><{tag}>Menu</div>", f"<{tag}><b>Menu</b>"):
+        for after in ("", f"<{tag}>Menu</{tag}>"):
+            assert extract(model, [f"<body>{before}{article}{after}</body>"]) == expected
+    assert extract(model, [f"<body><{tag}><div>Menu<p>{body}</div></{tag}>{article}</body>"]) == expected
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     model = train(LABELLED_PAGES)

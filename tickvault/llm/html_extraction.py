@@ -40,7 +40,7 @@ _INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 #: Elements whose content is no text of the page.
-_HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea button title".split())
+_HIDDEN = frozenset("script style noscript template svg math iframe object select textarea button title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes when the end tag was left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -54,11 +54,51 @@ class Node(NamedTuple):
     attributes: str
 
 
+def _tags(page: str) -> list[re.Match]:
+    """All tags and comments in order, without what scripts and style sheets hold."""
+    out, at = [], 0
+    while m := _TAG.search(page, at):
+        out.append(m)
+        at = m.end()
+        if m[2] and not m[1] and m[2].lower() in ("script", "style"):  # raw text: only its own end tag ends it
+            end = re.compile(f"</{m[2]}", re.IGNORECASE).search(page, at)
+            at = end.start() if end else len(page)
+    return out
+
+
+def _hidden_parts(tags: list[re.Match]) -> dict[int, int]:
+    """Where hidden elements begin, and the tag before which each ends.
+
+    One that is still open when a parent ends has no end tag of its own.  It hides the text up to the next tag that is
+    more than formatting, so that a forgotten end tag does not hide what follows.
+    """
+    ends, stack, count = {}, [], Counter()
+    for k, m in enumerate(tags):
+        tag = (m[2] or "").lower()
+        if not tag or tag in _INLINE or tag in _VOID:
+            continue
+        if not m[1]:
+            if not (tag in _HIDDEN and m[3].endswith("/")):
+                stack.append((tag, k))
+                count[tag] += 1
+        elif count[tag]:
+            while True:
+                opened, start = stack.pop()
+                count[opened] -= 1
+                if opened == tag:
+                    break
+            if tag in _HIDDEN:
+                ends[start] = k
+    return ends
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str, int]]]:
     """The block elements of a page, and its texts in order: node, text, characters inside links."""
     nodes, texts, stack = [Node(-1, 0, "", "")], [], [0]
     waiting, linked, in_link, at = [], 0, False, 0
-    hidden_until = None
+    tags = _tags(page)
+    ends = _hidden_parts(tags)
+    hidden, hidden_until = None, 0
 
     def flush():
         nonlocal linked
@@ -68,18 +108,18 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str, int]]]:
         waiting.clear()
         linked = 0
 
-    for m in _TAG.finditer(page):
-        if hidden_until:
-            if m[1] and m[2].lower() == hidden_until:
-                hidden_until, at = None, m.end()
-            continue
+    for k, m in enumerate(tags):
+        tag = (m[2] or "").lower()
+        if hidden:
+            if k < hidden_until or not hidden_until and (not tag or tag in _INLINE or tag in ("option", "optgroup")):
+                continue
+            hidden, at = None, m.start()
         if m.start() > at:
             waiting.append(page[at : m.start()])
             linked += in_link * (m.start() - at)
         at = m.end()
-        if not m[2]:
+        if not tag:
             continue
-        tag = m[2].lower()
         if tag == "br":
             waiting.append(" ")
         elif tag in _INLINE:
@@ -87,11 +127,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str, int]]]:
                 in_link = not m[1]
         elif tag in _HIDDEN:
             if not m[1] and not m[3].endswith("/"):
-                hidden_until = tag
-                if tag in ("script", "style"):  # raw text: only its own end tag ends it
-                    end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
-                    hidden_until = tag if end else "\0"
-        elif tag in _VOID:
+                hidden, hidden_until = tag, ends.get(k, len(tags) if tag in ("script", "style") else 0)
+        elif tag in _VOID or tag == "head":  # what a head may hold is hidden by itself; all else belongs to the body
             flush()
         elif m[1]:
             flush()
@@ -107,7 +144,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str, int]]]:
                 stack.pop()
             nodes.append(Node(stack[-1], len(stack), tag, m[3]))
             stack.append(len(nodes) - 1)
-    if not hidden_until:
+    if not hidden:
         waiting.append(page[at:])
     flush()
     return nodes, texts
