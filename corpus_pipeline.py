@@ -15,7 +15,7 @@ from tickvault.llm.common import stored
 from tickvault.llm.decontamination import find_contamination, is_contaminated
 from tickvault.llm.exact_dedup import find_copies
 from tickvault.llm.jaccard_join import group_near_duplicates
-from tickvault.llm.language_id import UNKNOWN, fit, identify
+from tickvault.llm.language_id import UNKNOWN, fit, identify, texts_with_letter
 from tickvault.llm.piece_sampling import load_pieces, sample_pieces
 
 
@@ -25,8 +25,11 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a language: those that are null or have no letter."""
-    found = identify(spark, _whole_rows(docs), fit(docs), id_col="row")
+    """Drop texts without a language: those that are null or have no letter, whether or not any text is labelled."""
+    network = fit(docs)
+    if network is None:
+        return texts_with_letter(_whole_rows(docs), id_col="row").select("id.*")
+    found = identify(spark, _whole_rows(docs), network, id_col="row")
     return found.where(F.col("lang_pred") != UNKNOWN).select("id.*")
 
 

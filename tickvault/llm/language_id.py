@@ -222,6 +222,17 @@ def identify(
     return map_arrow(id_and_text(docs, id_col, text_col), _classify(shared), ["id"], "lang_pred string, score double")
 
 
+def _with_letter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            yield part.select(["id"]).filter(pa.array(has_letter(*text_bytes(part.column("text")))))
+
+
+def texts_with_letter(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The column ``id`` of the rows whose text has a letter of any alphabet."""
+    return map_arrow(id_and_text(docs, id_col, text_col), _with_letter, ["id"], "")
+
+
 def is_held_out() -> F.Column:
     """A quarter of the documents, chosen by id, never serves for training."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
