@@ -24,6 +24,12 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"), docs["doc_id"].alias("key"))
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """Rows with an id of their own for each text, as a document id may stand for several; it sorts like ``doc_id``."""
+    text_id = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    return docs.withColumn("text_id", F.when(F.col("doc_id").isNotNull(), text_id))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a language: those that are null or have no letter, whether or not any text is labelled."""
     network = fit(docs)
@@ -35,14 +41,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each text, the one with the largest id; of repeated rows one stays."""
-    dropped = find_copies(spark, docs).where("NOT kept AND id IS NOT NULL").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = _by_text(docs)
+    copies = find_copies(spark, rows, id_col="text_id").where("NOT kept AND id IS NOT NULL")
+    return rows.join(copies.select(F.col("id").alias("text_id")).distinct(), "text_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles, the one with the smallest id."""
-    dropped = group_near_duplicates(spark, docs).where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = _by_text(docs)
+    copies = group_near_duplicates(spark, rows, id_col="text_id").where("id <> component")
+    return rows.join(copies.select(F.col("id").alias("text_id")).distinct(), "text_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
