@@ -309,7 +309,7 @@ def approx_margin_quantiles_by_sector(spark, raw_dir, accuracy: int = 10000, roo
 def snapshot_join_losses(spark, raw_dir):
     """Per business day: quote, price-change and float records and how many quote days found all three feeds."""
     wh = Warehouse(spark, raw_dir)
-    mapped = wh.ids().side().select("symbol")
+    mapped = wh.ids().df.select("symbol")
 
     def pairs(feed, name):
         return (

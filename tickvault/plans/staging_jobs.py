@@ -369,7 +369,7 @@ def unmapped_feed_symbols(spark, raw_dir):
     """Per feed, staged symbols with no company id and how many records the facts will drop."""
     wh = Warehouse(spark, raw_dir)
     rows = _staged_symbols(wh, NON_PROFILE_FEEDS).where(F.col("symbol").isNotNull())
-    unmapped = rows.join(wh.ids().side().select("symbol"), "symbol", "left_anti")
+    unmapped = rows.join(wh.ids().df.select("symbol"), "symbol", "left_anti")
     return unmapped.groupBy("feed", "symbol").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("date_key").alias("first_date_key"),
