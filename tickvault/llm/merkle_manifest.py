@@ -146,6 +146,7 @@ def prove_rows(
     ship_package(spark)
     own = F.struct(*[rows[c] for c in rows.columns]).alias("row")
     keyed = rows.select(rows[group].alias("tree_name"), rows[order].alias("key"), rows[leaf].alias("digest"), rows[now].alias("now"), own)
+    keyed = stored(spark, keyed, "row-digests")  # numbering reads its rows twice
     leaves = stored(spark, numbered(spark, keyed, ["tree_name", "key", "digest"]), "tree-leaves")
     sizes = leaves.groupBy("tree_name").agg(F.min("number").alias("first"), F.count("*").alias("size"))
     trees = stored(spark, numbered(spark, sizes, ["first"], "tree"), "trees")

@@ -22,8 +22,11 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = False
 _ALNUM = np.zeros(256, dtype=bool)
 _ALNUM[0x30:0x3A] = _ALNUM[0x61:0x7B] = _ALNUM[0x41:0x5B] = True
 _ALNUM[0x80:] = True
-#: Which bytes belong to a word: all but white space, or letters and digits (any non-ASCII byte is one).
-WORD_BYTES = {"space": _SPACE, "alnum": _ALNUM}
+#: Which bytes end a piece of text that phrases don't reach across: ``.,;:!?`` and line breaks.
+PIECE_ENDS = np.zeros(256, dtype=bool)
+PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
+#: Which bytes belong to a word: all but white space, or letters and digits (any non-ASCII byte is one), or all but white space and piece ends.
+WORD_BYTES = {"space": _SPACE, "alnum": _ALNUM, "piece": _SPACE & ~PIECE_ENDS}
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
@@ -80,8 +83,8 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
         at = to
 
 
-def words(column: pa.Array, kind: str = "space", lower: bool = False) -> Words:
-    """Cut every text into words and hash them."""
+def words(column: pa.Array, kind: str = "space", lower: bool = False, seed: int = 0) -> Words:
+    """Cut every text into words and hash them; another seed gives hashes that collide elsewhere, if at all."""
     data, offsets = text_bytes(column)
     if lower:
         data = _LOWER[data]
@@ -96,7 +99,8 @@ def words(column: pa.Array, kind: str = "space", lower: bool = False) -> Words:
     after[:-1] = inside[1:]
     end = np.flatnonzero(inside & (~after | cut[1:])) + 1
     first = np.searchsorted(start, offsets)
-    return Words(data, start, end, _hash_ranges(data, start, end), first)
+    hashed = np.random.default_rng(seed).permutation(256).astype(np.uint8)[data] if seed else data
+    return Words(data, start, end, _hash_ranges(hashed, start, end), first)
 
 
 def _hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
