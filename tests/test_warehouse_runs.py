@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tickvault.plans.pipelines import merge_market
+from tests.helpers import raw_table
+from tickvault.plans import pipelines
+from tickvault.plans.pipelines import BadValuesError, merge_market, run_warehouse
 from tickvault.plans.warehouse import Warehouse
 from tickvault.sources.raw import MARKET_FEEDS
 
@@ -46,3 +49,37 @@ def test_a_new_market_day_lands_without_touching_older_ones(spark, data_root, tm
     assert len(keys_of(second)) > len(before)
     _, third = run(spark, folder, tmp_dir, {})
     assert third.count() == second.count()
+
+
+@pytest.mark.parametrize("earlier_runs", [0, 1])
+def test_a_merge_that_was_cut_off_is_repeated(spark, data_root, tmp_dir, monkeypatch, earlier_runs):
+    folder = os.path.join(data_root, "sf0.01")
+    last = Warehouse(spark, folder, root=tmp_dir).raw("stock_quotes").agg(F.max(F.to_date("ingestion_ts"))).first()[0]
+    if earlier_runs:
+        run(spark, folder, tmp_dir, {feed: last.isoformat() for feed in MARKET_FEEDS})
+    write = pipelines._write_marks
+
+    def stop_when_done(wh, name, marks):
+        if name == "market_marks":
+            raise KeyboardInterrupt
+        write(wh, name, marks)
+
+    monkeypatch.setattr(pipelines, "_write_marks", stop_when_done)
+    with pytest.raises(KeyboardInterrupt):
+        run(spark, folder, tmp_dir, {})
+    monkeypatch.undo()
+    wh, again = run(spark, folder, tmp_dir, {})
+    full = wh.fact("fact_market_quotes")
+    assert again.count() == (full.count() if not earlier_runs else again.count()) and keys_of(again) == keys_of(full)
+    assert run(spark, folder, tmp_dir, {})[1].count() == again.count()
+
+
+def test_a_bad_value_fails_the_run_unless_it_is_set_aside(spark, data_root, tmp_dir):
+    """The bad value is made up for the test."""
+    folder = os.path.join(data_root, "sf0.001")
+    wh = Warehouse(spark, folder, root=tmp_dir)
+    bad = raw_table(spark, [(10**9, [{"symbol": "X", "date": "2024-01-05", "dividend": "much"}], None)])
+    wh.use_raw("company_dividends", wh.raw("company_dividends").unionByName(bad))
+    with pytest.raises(BadValuesError, match="company_dividends, raw row 1000000000, record 0"):
+        run_warehouse(wh)
+    assert run_warehouse(wh, quarantine=True, recover=True).count() == 58

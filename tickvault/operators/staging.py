@@ -37,7 +37,11 @@ def field_expr(f: Field, elem: Column, lenient: bool = False) -> Column:
     """
     if f.kind == "load_date_key":
         return C.date_key(F.to_date(F.col("ingestion_ts")))
-    text = field_text(f, elem)
+    return typed_text(f, field_text(f, elem), lenient)
+
+
+def typed_text(f: Field, text: Column, lenient: bool = False) -> Column:
+    """Typed column of one spec field from its text."""
     if f.kind == "str":
         return C.to_varchar(text, f.arg)
     if f.kind == "dec":
@@ -103,10 +107,12 @@ def stage(raw: DataFrame, spec: FeedSpec | str, lineage: bool = False, extra=Non
     """Staging view of one raw feed; ``lenient`` turns values that do not fit their type into NULL."""
     if isinstance(spec, str):
         spec = SPECS[spec]
-    typed = typed_projection(explode_records(raw), spec, lineage=lineage, extra=extra, lenient=lenient)
-    if spec.statement:
-        return statement_filter(typed)
-    return require_keys(typed, spec.require)
+    return kept_rows(typed_projection(explode_records(raw), spec, lineage=lineage, extra=extra, lenient=lenient), spec)
+
+
+def kept_rows(typed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The typed records that a staging view shows: those with its required columns."""
+    return statement_filter(typed) if spec.statement else require_keys(typed, spec.require)
 
 
 # Kinds that take any text, or give NULL for other text by definition.

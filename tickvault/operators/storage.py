@@ -69,6 +69,12 @@ def replace_table(df: DataFrame, path: str, partition_by=None, sort_by=None) ->
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_by) -> None:
+    """Write whole partitions of a table anew; those that ``df`` has no rows for stay."""
+    distributed = distribute_for_write(df, partition_col, list(sort_by))
+    distributed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
 def high_water_mark(df: DataFrame | None, column: str = "ingestion_ts"):
     """Largest value of ``column``; None for a missing or empty table."""
     if df is None:
@@ -134,6 +140,30 @@ def append_incremental(
     return {"mark": mark, "first_run": mark is None}
 
 
+def append_missing(spark: SparkSession, df: DataFrame, path: str, stamps: dict, cluster_by=None) -> None:
+    """Append the rows of a full build that the target lacks, as often as they are missing.
+
+    Unlike a load-time mark this also finds rows that landed late or that an
+    earlier run could not map.  Repeated rows are counted, so a row that the
+    build has three times and the target once is appended twice, and a second
+    call appends nothing.  ``stamps`` maps columns that differ between builds
+    (a build time) to their value in new rows; they are not compared.
+    """
+    target = read_table(spark, path)
+    if target is None:
+        missing = df
+    else:
+        guard_schema(df, target)
+        compared = [c for c in df.columns if c not in stamps]
+        missing = df.select(*compared).exceptAll(target.select(*compared)).withColumns(stamps).select(*df.columns)
+    rows = missing.persist(MEMORY_AND_DISK)
+    try:
+        if target is None or not rows.isEmpty():
+            (lay_out(rows, cluster_by) if cluster_by else rows).write.mode("append").parquet(path)
+    finally:
+        rows.unpersist()
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys, null_safe: bool):
     cond = None
     for k in keys:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickvault.operators import marts as M
 from tickvault.operators.keys import IdMap, write_extended_map, write_new_map
-from tickvault.operators.staging import enforce_contract, stage
+from tickvault.operators.staging import LINEAGE, enforce_contract, stage
 from tickvault.operators.storage import read_table
 from tickvault.session import configure, scratch_dir
 from tickvault.sources import calendar as cal
@@ -39,6 +39,7 @@ class Warehouse:
         self.run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         self._raw_override: dict = {}
         self._landed: dict = {}
+        self._staged_override: dict = {}
         self._ids: IdMap | None = None
 
     # -- locations -----------------------------------------------------------
@@ -70,7 +71,14 @@ class Warehouse:
         """Record that batches were appended to ``feed``'s landing folder."""
         self._landed[feed] = True
 
+    def use_staged(self, feed: str, df: DataFrame) -> None:
+        """Substitute a staged feed, lineage columns included (e.g. one stored without its bad records)."""
+        self._staged_override[feed] = df
+
     def staged(self, feed: str, lineage: bool = False) -> DataFrame:
+        if feed in self._staged_override:
+            df = self._staged_override[feed]
+            return df if lineage else df.drop(*LINEAGE)
         df = stage(self.raw(feed), feed, lineage=lineage)
         if not lineage:
             enforce_contract(df, feed)

@@ -104,17 +104,18 @@ def _fetch_one(request: dict, transport, waits, sleep) -> list:
         start = time.monotonic()
         status, body, error = transport.get(request["url"])
         elapsed = int((time.monotonic() - start) * 1000)
+        succeeded = status == 200 and is_json_array(body)
         rows.append({
             **{k: request.get(k) for k in ("run_ts", "feed", "endpoint", "symbol", "period", "page")},
             "url": mask_keys(request["url"]),
             "attempt": attempt,
             "status_code": status,
             "error": mask_keys(error),
-            "body": body,
+            "body": body if succeeded else mask_keys(body),  # error texts may repeat the URL
             "fetched_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
             "elapsed_ms": elapsed,
         })
-        if status == 200 and is_json_array(body):
+        if succeeded:
             break
         if attempt <= len(waits):
             sleep(waits[attempt - 1])
