@@ -77,10 +77,17 @@ def _fiscal_index(year="year", quarter="quarter"):
     return F.col(year) * 4 + F.col(quarter)
 
 
+TTM_ITEMS = ["date_key", "revenue", "net_income", "eps"]
+
+
 def ttm_income(wh: Warehouse) -> DataFrame:
     """Trailing four-quarter sums per company at each fiscal quarter whose window is complete."""
-    items = ["date_key", "revenue", "net_income", "eps"]
-    latest = wh.latest_statements("fact_income_statement", items).withColumn("_f", _fiscal_index())
+    return trailing_sums(wh.latest_statements("fact_income_statement", TTM_ITEMS))
+
+
+def trailing_sums(statements: DataFrame) -> DataFrame:
+    """The same from statements, one per (id, year, quarter)."""
+    latest = statements.withColumn("_f", _fiscal_index())
     w = Window.partitionBy("id").orderBy("_f").rangeBetween(-3, 0)
 
     def full_sum(c):

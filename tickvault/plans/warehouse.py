@@ -141,6 +141,17 @@ class Warehouse:
             build().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def lasting(self, name: str, build, rebuild: bool = False) -> DataFrame:
+        """A mart built once below the root and then read as it is, without a look at the raw tables.
+
+        A note written after the mart says that it is whole; without one, the mart is built anew.
+        """
+        path, note = self.path("marts", f"lasting/{name}"), self.path("_meta", f"lasting/{name}")
+        if rebuild or read_table(self.spark, note) is None:
+            build().write.mode("overwrite").parquet(path)
+            self.spark.createDataFrame([(name, self.run_ts)], "name string, built_at timestamp_ntz").write.mode("overwrite").parquet(note)
+        return self.spark.read.parquet(path)
+
     # -- facts -----------------------------------------------------------------
     def fact(self, name: str, lineage: bool = False) -> DataFrame:
         builders = {
