@@ -1,5 +1,6 @@
 """Trained models by held-out accuracy, encoders by exact round trips.  All texts are made up."""
 
+import hashlib
 import math
 import os
 import random
@@ -14,10 +15,10 @@ from tickvault.llm.labelled_pages import LABELLED_PAGES
 from tickvault.llm.language_id import fit, identify
 from tickvault.llm.pii_crf import find_personal_data, personal_data
 from tickvault.llm.pii_crf import train as train_field
-from tickvault.llm.piece_sampling import Lattices, _ids, decode_pieces, load_pieces, sample, sample_pieces
+from tickvault.llm.piece_sampling import Lattices, _ids, decode_pieces, document_pieces, load_pieces, sample, sample_pieces
 from tickvault.llm.token_store import read_tokens, write_tokens
 
-ODD = [(1, None), (2, ""), (3, " a  b\n\nc "), (4, "Émile 東京 \U0001f600 x"), (5, "word " * 20_000), (6, "same"), (7, "same"), (None, "no id")]
+ODD = [(1, None), (2, ""), (3, " a  b\n\nc "), (4, "Émile 東京 \U0001f600 x"), (5, "word " * 20_000), (6, "same"), (7, "same"), (None, "no id"), (8, "a▁b ▁ c▁")]
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +141,11 @@ def test_exact_copies_match_sql(spark, data_root):
     duckdb.sql(f"CREATE OR REPLACE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
     expected = sorted(duckdb.sql(exact_dedup.EXACT_COPIES_SQL).fetchall())
     assert sorted(map(tuple, exact_dedup.exact_copies(spark, folder).collect())) == expected
+
+
+def test_sampled_documents_decode_to_their_texts(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    got = document_pieces(spark, folder).collect()
+    assert {r.doc_id: r.decoded_sha256 for r in got} == {k: hashlib.sha256(t.encode()).hexdigest() for k, t in texts.items()}
+    assert all(r.n_samples == 2 and r.ids != r.other_ids for r in got if len(texts[r.doc_id]) > 20)

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 from typing import NamedTuple
 
@@ -37,6 +38,8 @@ SAMPLES = 2
 REMEMBERED = 150_000
 _CHUNK = re.compile("▁*[^▁\n]+|▁+|\n")
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
+#: Stands for the sign of a blank where a text itself has it; no valid text holds this character.
+_OWN_SIGN = "\udfff"
 
 
 class Pieces(NamedTuple):
@@ -151,7 +154,7 @@ class Lattices:
 
     def words_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts and the number of words in each."""
-        cut = [_CHUNK.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
+        cut = [_CHUNK.findall("▁" + t.replace("▁", _OWN_SIGN).replace(" ", "▁")) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.forget()
         new = set(chain.from_iterable(cut)).difference(self.known)
@@ -290,7 +293,7 @@ def _ids(lat: Lattices, way: _Way, n: int) -> tuple[np.ndarray, np.ndarray]:
     piece, text = lat.piece[way.edge_at[way.step_place]], way.step_text
     rare = np.flatnonzero(piece < 0)
     if len(rare):
-        spelled = [chr(-1 - int(c)).encode("utf-8", "replace") for c in piece[rare]]
+        spelled = [chr(-1 - int(c)).replace(_OWN_SIGN, "▁").encode("utf-8", "replace") for c in piece[rare]]
         repeat = np.ones(len(piece), np.int64)
         repeat[rare] = list(map(len, spelled))
         start = np.cumsum(repeat) - repeat
@@ -300,7 +303,7 @@ def _ids(lat: Lattices, way: _Way, n: int) -> tuple[np.ndarray, np.ndarray]:
     return piece, text
 
 
-def _encode(pieces, k: int):
+def _encode(pieces, k: int, decode: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lat = made_once(Lattices, pieces.value)
         for batch in batches:
@@ -327,28 +330,34 @@ def _encode(pieces, k: int):
                     [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(log_p), pa.array(inclusion)],
                     ["ids", "log_p", "inclusion"],
                 )
-                yield pa.RecordBatch.from_arrays([part.column("id"), lists(samples, row // k, n)], ["id", "samples"])
+                columns = {"id": part.column("id"), "samples": lists(samples, row // k, n)}
+                if decode:
+                    end = np.searchsorted(text, np.arange(n) * k, side="right")
+                    first = [ids[a:b].tolist() for a, b in zip(np.searchsorted(text, np.arange(n) * k), end, strict=True)]
+                    columns["decoded_sha256"] = pa.array([sha256(decode_ids(pieces.value, x).encode()).hexdigest() for x in first])
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
 
 
 def sample_pieces(
     spark: SparkSession, docs: DataFrame, pieces: Pieces, *, id_col: str = "doc_id", text_col: str = "text",
-    key_col: str | None = None, samples: int = SAMPLES,
+    key_col: str | None = None, samples: int = SAMPLES, decode: bool = False,
 ) -> DataFrame:
     """Draw distinct segmentations of every text.
 
     Returns ``id`` and ``samples``, best first: piece ``ids``, natural ``log_p`` and ``inclusion``, the probability that a
     segmentation with this ``log_p`` enters the sample, given the best value that did not.  A text with fewer ways to cut
     it has them all; a null or empty text has one without pieces.  ``key_col`` (default: the id) seeds the draws, so
-    equal rows get equal samples.
+    equal rows get equal samples.  ``decode`` adds ``decoded_sha256``, the digest of the text that the first sample decodes to.
     """
     keyed = docs.select(
         docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
         F.xxhash64(docs[key_col or id_col]).alias("key"),
     )
     shared = spark.sparkContext.broadcast(pieces)
-    return map_arrow(keyed, _encode(shared, samples), ["id"], "samples array<struct<ids:array<int>,log_p:double,inclusion:double>>")
+    added = "samples array<struct<ids:array<int>,log_p:double,inclusion:double>>" + ", decoded_sha256 string" * decode
+    return map_arrow(keyed, _encode(shared, samples, decode), ["id"], added)
 
 
 def decode_ids(pieces: Pieces, ids: list[int]) -> str:
@@ -381,11 +390,11 @@ def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None
     ``tokenizer_dir`` defaults to the variable TOKENIZER_DIR.
     """
     pieces = load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = sample_pieces(spark, spark.read.parquet(f"{folder}/documents.parquet"), pieces)
+    found = sample_pieces(spark, spark.read.parquet(f"{folder}/documents.parquet"), pieces, decode=True)
     first, other = F.get("samples", F.lit(0)), F.get("samples", F.lit(1))
-    flat = found.select(
+    return found.select(
         F.col("id").alias("doc_id"), first["ids"].alias("ids"), first["log_p"].alias("log_p"),
         first["inclusion"].alias("inclusion"), F.size("samples").alias("n_samples"), other["ids"].alias("other_ids"),
         other["log_p"].alias("other_log_p"), other["inclusion"].alias("other_inclusion"),
+        "decoded_sha256",
     )
-    return decode_pieces(spark, flat, pieces).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
