@@ -29,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.llm.bitmaps import bitmap_of, marked
 from tickvault.llm.common import id_and_text, lists, map_arrow, stored
 from tickvault.llm.text_words import combine, mix, slices, window_hashes, words
 from tickvault.operators.components import smallest_reachable
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
+SHARED_BITS = 28  # a bitmap of 32 MB
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,8 +85,11 @@ def _summaries(size: int, limit: np.uint64):
     return run
 
 
-def _prefix_candidates(size: int, percent: int, limit: np.uint64):
-    """The counted shingles of each set and, if they are too few for its prefix, the next ones by hash."""
+def _prefix_candidates(size: int, percent: int, limit: np.uint64, shared=None):
+    """The counted shingles of each set and, if they are too few for its prefix, the next ones by hash.
+
+    With a bitmap of ``shared`` shingles, nearly all that no other set has are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,6 +97,8 @@ def _prefix_candidates(size: int, percent: int, limit: np.uint64):
                 hashes, count = shingle_sets(part.column("text"), size)
                 place = np.arange(len(hashes)) - np.repeat(np.cumsum(count) - count, count)
                 take = (hashes < limit) | (place < np.repeat(_prefix_size(count, percent), count))
+                if shared is not None:
+                    take &= marked(shared.value, hashes, SHARED_BITS)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.repeat(_set_key(hashes, count), count)[take]), pa.array(hashes[take].view(np.int64)),
@@ -152,15 +159,22 @@ def _prefixes(shared: DataFrame, percent: int) -> DataFrame:
     return found.where("size(prefix) > 0")
 
 
-def _candidate_prefixes(classes: DataFrame, candidates: DataFrame, percent: int, limit: int) -> DataFrame:
+def _candidate_prefixes(spark: SparkSession, classes: DataFrame, texts: DataFrame, size: int, percent: int, limit: int) -> DataFrame:
     """Prefixes of the classes in the order that counts a share of all shingles."""
-    shared = (
-        candidates.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n"))
-        .where("a < b").select("shingle", "n")
+
+    def candidates(shared=None) -> DataFrame:
+        return map_arrow(texts, _prefix_candidates(size, percent, np.uint64(limit), shared), [], "key bigint, shingle bigint")
+
+    shared = stored(
+        spark,
+        candidates().groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n"))
+        .where("a < b").select("shingle", "n"),
+        "shared-shingles",
     )
+    bitmap = bitmap_of(spark, shared.select(F.col("shingle").alias("mark")), SHARED_BITS)
     counted = f"shingle >= 0 AND shingle < {limit}"  # hashes are unsigned
     entry = F.expr(f"struct(NOT ({counted}) AS rest, IF({counted}, n, 0L) AS n, shingle)")
-    kept = candidates.join(shared, "shingle").groupBy("key").agg(F.collect_set(entry).alias("kept"))
+    kept = candidates(bitmap).join(shared, "shingle").groupBy("key").agg(F.collect_set(entry).alias("kept"))
     return _prefixes(classes.join(kept, "key"), percent)
 
 
@@ -255,11 +269,8 @@ def group_near_duplicates(
     classes = summaries.where("size > 0 AND id IS NOT NULL").groupBy("key").agg(
         F.min("id").alias("class"), F.first("size").alias("size"), F.first("n_counted").alias("n_counted")
     )
-    candidates = map_arrow(
-        texts.where("id IS NOT NULL"), _prefix_candidates(shingle_words, percent, np.uint64(limit)), [],
-        "key bigint, shingle bigint",
-    )
-    prefixes = stored(spark, _candidate_prefixes(classes, candidates, percent, limit), "shingle-prefixes")
+    with_id = texts.where("id IS NOT NULL")
+    prefixes = stored(spark, _candidate_prefixes(spark, classes, with_id, shingle_words, percent, limit), "shingle-prefixes")
     sets = stored(
         spark,
         map_arrow(

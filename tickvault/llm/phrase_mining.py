@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.llm.bitmaps import bitmap_of, marked
 from tickvault.llm.common import lists, map_arrow, stored
 from tickvault.llm.text_words import PIECE_ENDS, combine, mix, slices, words
 from tickvault.operators.analytics import top_k_per_group
@@ -106,33 +107,18 @@ def unpack(quotient: int, remainders: bytes, counts: bytes, width: int, quotient
     return keys, np.frombuffer(counts, np.uint32).astype(np.int64)
 
 
-def _bitmap(spark: SparkSession, marks: DataFrame, bits: int):
-    """A broadcast bitmap of ``mark``, by its last ``bits`` bits; its size doesn't depend on the input."""
-    place = F.col("mark").bitwiseAND(F.lit((1 << bits) - 1))
-    rows = marks.groupBy(F.shiftright(place, 15).alias("page")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits"))
-    out = np.zeros(max(1, (1 << bits) // 32768) * 4096, np.uint8)
-    for r in rows.collect():
-        out[r["page"] * 4096 : (r["page"] + 1) * 4096] = np.frombuffer(r["bits"], np.uint8)
-    return spark.sparkContext.broadcast(out)
-
-
-def _has(bitmap: np.ndarray, marks: np.ndarray, bits: int) -> np.ndarray:
-    place = marks & np.uint64((1 << bits) - 1)
-    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _phrase_counts(seed: int, widths: range, quotient_bits: int, bits: int, frequent_words, frequent_pairs) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 found, text, ids = _ids(part, seed)
                 piece = np.cumsum(PIECE_ENDS[found.data])[found.start]
-                good = _has(frequent_words.value, ids, bits)
+                good = marked(frequent_words.value, ids, bits)
                 joined = good[1:] & good[:-1] & (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
                 if frequent_pairs is not None:
                     at = np.flatnonzero(joined)
                     pairs = permute(np.stack([ids[at], ids[at + 1]], axis=1))
-                    joined[at[~_has(frequent_pairs.value, pairs[:, 0], bits)]] = False
+                    joined[at[~marked(frequent_pairs.value, pairs[:, 0], bits)]] = False
                 rows = []
                 for width in widths:
                     size = max(0, len(ids) - width + 1)
@@ -187,9 +173,9 @@ def count_phrases(spark: SparkSession, texts: DataFrame, counted: DataFrame, see
         merged = runs.groupBy("width", "quotient").applyInArrow(_merge(quotient_bits, least), "ids array<bigint>, n bigint, mark bigint")
         return stored(spark, merged, "phrase-counts")
 
-    frequent_words = _bitmap(spark, counted.where(F.col("n") >= least).select(F.col("id").alias("mark")), bits)
+    frequent_words = bitmap_of(spark, counted.where(F.col("n") >= least).select(F.col("id").alias("mark")), bits)
     pairs = counts(range(2, 3), None)
-    longer = counts(range(3, LONGEST + 1), _bitmap(spark, pairs, bits))
+    longer = counts(range(3, LONGEST + 1), bitmap_of(spark, pairs, bits))
     return pairs.unionByName(longer).drop("mark")
 
 
