@@ -33,9 +33,9 @@ WORD_SHARE = 2.0**-22
 #: Text that one group of packed counts covers, about.
 BYTES_PER_GROUP = 12_000_000
 #: Filters that are broadcast at a time.
-BLOCK_BYTES = 128 << 20
+BLOCK_BYTES = 96 << 20
 #: Tokens that a task counts before it passes the counts on.
-TOKENS_PER_COUNT = 4_000_000
+TOKENS_PER_COUNT = 2_000_000
 #: Ratio of neighbouring count levels, and filter bits and probes per stored level.
 LEVEL_RATIO, BITS_PER_ENTRY, PROBES = 1.3, 16, 6
 #: How many tokens the single-word frequencies weigh in a pair's probability.
@@ -250,7 +250,7 @@ def _score(frequent, filters):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, pairs = frequent.value, filters.value
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 tokens, first = token_stream(part.column("text"))
                 text = np.repeat(np.arange(len(part)), np.diff(first))
                 keys = pair_key(np.concatenate([[END], tokens[:-1]]), tokens)
