@@ -8,6 +8,7 @@ returns the resulting table read back.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tickvault.operators.storage import (
     read_table,
     replace_table,
 )
+from tickvault.plans.concurrency import run_all
 from tickvault.plans.warehouse import STATEMENT_FEEDS, Warehouse
 from tickvault.sources import calendar as cal
 
@@ -316,37 +318,62 @@ def income_statement_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00")
     Two runs (loads before ``before``, then all loads) upsert into a target
     partitioned by fiscal year; restated figures end with their newest values.
     """
-    return _two_latest_loads(spark, raw_dir, "fact_income_statement", before)
+    return _two_latest_loads(Warehouse(spark, raw_dir), "fact_income_statement", before)
 
 
 def balance_sheet_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
     """Keep one balance sheet per (id, year, quarter), the latest load replacing earlier ones."""
-    return _two_latest_loads(spark, raw_dir, "fact_balance_sheet", before)
+    return _two_latest_loads(Warehouse(spark, raw_dir), "fact_balance_sheet", before)
 
 
 def cash_flow_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
     """Keep one cash-flow statement per (id, year, quarter), the latest load replacing earlier ones."""
-    return _two_latest_loads(spark, raw_dir, "fact_cash_flow", before)
+    return _two_latest_loads(Warehouse(spark, raw_dir), "fact_cash_flow", before)
 
 
 def dividends_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
     """Keep one dividend per (id, date_key), the latest load replacing earlier ones."""
-    return _two_latest_loads(spark, raw_dir, "fact_dividends", before)
+    return _two_latest_loads(Warehouse(spark, raw_dir), "fact_dividends", before)
 
 
 def earnings_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
     """Keep one earnings report per (id, date_key, last_updated), the latest load replacing earlier ones."""
-    return _two_latest_loads(spark, raw_dir, "fact_earnings", before)
+    return _two_latest_loads(Warehouse(spark, raw_dir), "fact_earnings", before)
 
 
 def splits_latest_upsert(spark, raw_dir, before="2023-01-01 00:00:00"):
     """Keep one stock split per (id, date_key), the latest load replacing earlier ones."""
-    return _two_latest_loads(spark, raw_dir, "fact_splits", before)
+    return _two_latest_loads(Warehouse(spark, raw_dir), "fact_splits", before)
 
 
-def _two_latest_loads(spark, raw_dir, name: str, before) -> DataFrame:
+#: The figure that sums up a row of each latest-only fact.
+AMOUNTS = {"fact_dividends": "dividend", "fact_splits": "ratio", "fact_earnings": "eps_actual", "fact_balance_sheet": "total_assets",
+           "fact_cash_flow": "free_cash_flow"}
+
+
+def latest_only_facts(spark, raw_dir, before="2023-01-01 00:00:00", root=None):
+    """Upsert five facts so that one row per key is left, and list those rows with the number of loads that had the key.
+
+    Two runs (loads before ``before``, then all loads) fill the targets with all columns of the facts.  The list has
+    ``table_name``, the key columns a fact has, the kept row's load time, one ``amount`` and ``loads``.
+    """
+    wh = Warehouse(spark, raw_dir, root=root)
+    wh.ids()
+    columns = {"id": "int", "date_key": "int", "year": "int", "quarter": "int", "last_updated": "date", "ingestion_ts": "timestamp_ntz"}
+
+    def one(name):
+        kept, keys = _two_latest_loads(wh, name, before), list(LATEST_KEYS[name])
+        loads = wh.fact(name).select(*keys, "ingestion_ts").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("loads"))
+        found = kept.join(loads, [kept[k].eqNullSafe(loads[k]) for k in keys])
+        own = lambda c, kind: (kept[c] if c in kept.columns else F.lit(None)).cast(kind).alias(c)
+        return found.select(F.lit(name).alias("table_name"), *[own(c, kind) for c, kind in columns.items()],
+                            kept[AMOUNTS[name]].cast("decimal(28,8)").alias("amount"), "loads")
+
+    return reduce(DataFrame.unionByName, run_all({name: (lambda name=name: one(name)) for name in AMOUNTS}, max_workers=3).values())
+
+
+def _two_latest_loads(wh: Warehouse, name: str, before) -> DataFrame:
     """Upsert a fact from the loads before ``before``, then from all loads."""
-    wh = Warehouse(spark, raw_dir)
     raw = wh.raw(FACT_FEEDS[name])
     load_fact_latest(wh, name, raw.where(F.col("ingestion_ts") < F.lit(_ts(before))))
     return load_fact_latest(wh, name, raw)
