@@ -25,13 +25,17 @@ from tickvault.llm.text_words import slices, text_bytes
 
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # No match starts or ends within a run of digits, so long runs are tried once.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]++")
 KINDS = [*PATTERNS, "secret"]
 #: Words of context on either side of a word that may be a secret.
 CONTEXT = 3
+#: Words, padding included, that are decoded together; a longer run is decoded alone.
+WORDS_AT_ONCE = 1 << 18
 OTHER, SECRET, VALUE = range(3)
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,13 +62,24 @@ def _passes(kind: str, text: str) -> bool:
     return kind != "phone" or 8 <= len(_digits(text)) <= 15
 
 
+def _addresses(text: str) -> Iterator[re.Match]:
+    """All matches of the pattern for email addresses; each run of characters that may stand before an @ is tried once."""
+    at = 0
+    while run := _LOCAL_PART.search(text, at):
+        found = PATTERNS["email"].match(text, run.start()) if text.startswith("@", run.end()) else None
+        if found:
+            yield found
+        at = (found or run).end()
+
+
 def find_patterns(text: str) -> list[tuple[str, int, int]]:
     """Leftmost matches of every pattern that pass its check."""
     found = []
     for kind, pattern in PATTERNS.items():
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        found += [(kind, *m.span()) for m in pattern.finditer(text) if _passes(kind, m[0])]
+        matches = _addresses(text) if kind == "email" else pattern.finditer(text)
+        found += [(kind, *m.span()) for m in matches if _passes(kind, m[0])]
     return found
 
 
@@ -155,9 +170,20 @@ def train(steps: int = 150, rate: float = 0.5, decay: float = 0.002) -> Field:
 
 
 def viterbi(field: Field, sequences: list[list[list[str]]]) -> list[np.ndarray]:
-    """The best labels of many feature sequences at once."""
-    if not sequences:
-        return []
+    """The best labels of many feature sequences; those of similar length are decoded together, so little is padded."""
+    order = sorted(range(len(sequences)), key=lambda k: len(sequences[k]))
+    labels: dict[int, np.ndarray] = {}
+    first = 0
+    while first < len(order):
+        stop = first + 1
+        while stop < len(order) and (stop + 1 - first) * len(sequences[order[stop]]) <= WORDS_AT_ONCE:
+            stop += 1
+        labels |= zip(order[first:stop], _decode_together(field, [sequences[k] for k in order[first:stop]]))
+        first = stop
+    return [labels[k] for k in range(len(sequences))]
+
+
+def _decode_together(field: Field, sequences: list[list[list[str]]]) -> list[np.ndarray]:
     length = max(map(len, sequences))
     local = np.zeros((len(sequences), length, 3))
     for row, words in enumerate(sequences):
@@ -208,7 +234,8 @@ def find_personal_data(field: Field, texts: list[str]) -> list[list[tuple[str, i
     """All spans (kind, start, end) of each text: the patterns' own, then secrets apart from them."""
     found = [find_patterns(text) for text in texts]
     runs = [(k, run) for k, text in enumerate(texts) for run in _sequences(text)]
-    labels = viterbi(field, [[features([m[0] for m in run], i) for i in range(len(run))] for _, run in runs])
+    spelled = [[m[0] for m in run] for _, run in runs]
+    labels = viterbi(field, [[features(words, i) for i in range(len(words))] for words in spelled])
     for (k, run), label in zip(runs, labels):
         for m in (run[i] for i in np.flatnonzero(label == SECRET)):
             start, end = _value_span(m)
