@@ -26,8 +26,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def _by_text(docs: DataFrame) -> DataFrame:
     """Rows with an id of their own for each text, as a document id may stand for several; it sorts like ``doc_id``."""
-    text_id = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
-    return docs.withColumn("text_id", F.when(F.col("doc_id").isNotNull(), text_id))
+    return docs.withColumn("text_id", F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text")))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,28 +39,34 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id; of repeated rows one stays."""
+    """Keep one row of each text, the one with the largest id; of repeated rows one stays.
+
+    A null text counts as empty.  A row without an id stays only if no copy of its text has one.
+    """
     rows = _by_text(docs)
-    copies = find_copies(spark, rows, id_col="text_id").where("NOT kept AND id IS NOT NULL")
+    copies = find_copies(spark, rows, id_col="text_id").where("NOT kept")
     return rows.join(copies.select(F.col("id").alias("text_id")).distinct(), "text_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles, the one with the smallest id."""
-    rows = _by_text(docs)
+    """Keep one document of each group that shares four fifths of its five-word shingles, the one with the smallest id.
+
+    Texts without words and rows without an id link with nothing and stay; rows that repeat an id and its text stay or go together.
+    """
+    rows = _by_text(docs).withColumn("text_id", F.when(F.col("doc_id").isNotNull(), F.col("text_id")))
     copies = group_near_duplicates(spark, rows, id_col="text_id").where("id <> component")
     return rows.join(copies.select(F.col("id").alias("text_id")).distinct(), "text_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
+    """Drop documents of which benchmark passages make up a twentieth or more; null texts stay, repeated rows are judged alike."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = find_contamination(spark, _whole_rows(docs), benchmark, id_col="row")
     return found.where(~is_contaminated()).select("id.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sampled piece ids of every document: ``doc_id, samples``."""
+    """Sampled piece ids of every document: ``doc_id, samples``; a null text has one sample without pieces, repeated rows get equal ones."""
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return sample_pieces(spark, docs, pieces).withColumnRenamed("id", "doc_id")
 

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up texts."""
 
+from collections import Counter
+
 from corpus_pipeline import known_languages, without_copies, without_near_copies
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -19,3 +21,9 @@ def test_a_copy_takes_no_other_text_of_its_id_along(spark):
     assert kept(without_copies, exact[:3]) == [exact[0], exact[2]] and kept(without_copies, exact[3:]) == exact[3:]
     close = [(1, text, "x"), (2, near, "x"), (2, other, "x")]
     assert kept(without_near_copies, close) == [close[0], close[2]]
+
+
+def test_a_copy_without_an_id_gives_way(spark):
+    rows = [(None, "same", "x"), (4, "same", "x"), (3, "same", "x"), (None, None, "x"), (None, None, "x"), (None, "alone", "x")]
+    got = Counter(map(tuple, without_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()))
+    assert got == Counter([(4, "same", "x"), (None, None, "x"), (None, "alone", "x")])
