@@ -247,6 +247,57 @@ def _open_entries(prefixes: DataFrame, components: DataFrame, percent: int) -> D
     )
 
 
+def _pairs_by_difference(spark: SparkSession, entries: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Certain links and pairs still to be compared among the classes that share a prefix shingle but no component.
+
+    Edited copies of one text have nearly all shingles in common, so a common shingle says little about them.  Each set
+    is therefore described by its difference from the usual set, the shingles that most classes of the group have.  Two
+    sets differ as much as their differences do.  So small differences link for certain, all of them to the smallest one,
+    and other classes link only if their differences have enough in common; pairs are formed by its rarest parts.
+    """
+    near, far = 100 - percent, 100 + percent
+    members = entries.select("shingle", "a.class", "a.component").join(sets, "class")
+    count = members.groupBy("shingle").agg(F.count("*").alias("n"))
+    usual = (
+        members.select("shingle", F.explode("shingles").alias("part")).groupBy("shingle", "part").agg(F.count("*").alias("having"))
+        .join(count, "shingle").where("2 * having > n").groupBy("shingle").agg(F.collect_list("part").alias("usual"))
+    )
+    # Sets link if far * (size of what the differences don't share) <= near * (sum of the set sizes); ``excess`` is a set's part in that.
+    described = stored(
+        spark,
+        members.join(usual, "shingle", "left").withColumn("usual", F.coalesce("usual", F.expr("CAST(array() AS array<bigint>)")))
+        .select("shingle", "class", "component", F.size("shingles").alias("size"),
+                F.concat(F.array_except("shingles", "usual"), F.array_except("usual", "shingles")).alias("parts"))
+        .withColumn("excess", F.expr(f"{far}L * size(parts) - {near}L * size")),
+        "set-differences",
+    )
+    least = described.groupBy("shingle").agg(F.min(F.struct("excess", "class")).alias("least"))
+    certain = described.join(least, "shingle").where("class <> least.class AND excess + least.excess <= 0").select(
+        F.col("class").alias("a"), F.col("least.class").alias("b")
+    )
+    parts = described.select("shingle", "class", "component", "excess", F.explode("parts").alias("part"))
+    shared = parts.groupBy("shingle", "part").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
+    ).where("low < high").select("shingle", "part", "n")
+    common = f"greatest(1L, CAST(ceil((excess + least.excess) / {2 * far}) AS bigint))"  # what a link needs at least
+    rarest = (
+        parts.join(shared, ["shingle", "part"]).groupBy("shingle", "class", "component", "excess")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "part"))).alias("parts")).join(least, "shingle")
+        .withColumn("wanted", F.expr(f"size(parts) - {common} + 1")).where("wanted > 0")
+        .select("shingle", "class", "component", "excess", F.size("parts").alias("size"),
+                F.posexplode(F.expr("slice(parts, 1, CAST(wanted AS int))")["part"]).alias("place", "part"))
+        .select("shingle", "part", F.struct("class", "component", "excess", (F.col("size") - F.col("place")).alias("left")).alias("a"))
+    )
+    # Of the parts that two differences share, the first leaves room for all others behind it.
+    room = F.expr(f"{2 * far}L * least(a.left, b.left) >= a.excess + b.excess")
+    pairs = (
+        rarest.join(rarest.withColumnRenamed("a", "b"), ["shingle", "part"])
+        .where((F.col("a.component") < F.col("b.component")) & room)
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
+    )
+    return certain, pairs
+
+
 def group_near_duplicates(
     spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT,
@@ -288,12 +339,9 @@ def group_near_duplicates(
     prefixes = stored(spark, _full_prefixes(left_sets, percent), "open-prefixes")
     links = links.union(_links_to_hubs(spark, prefixes, left_sets, percent))
     left = stored(spark, _open_entries(prefixes, smallest_reachable(links), percent), "open-entries")
-    pairs = (
-        left.join(left.withColumnRenamed("a", "b"), "shingle")
-        .where((F.col("a.component") < F.col("b.component")) & _may_link(percent))
-        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-    )
-    components = smallest_reachable(links.union(stored(spark, _verified(pairs, left_sets, percent), "links-between")))
+    certain, pairs = _pairs_by_difference(spark, left, left_sets, percent)
+    between = stored(spark, _verified(pairs, left_sets, percent), "links-between")
+    components = smallest_reachable(links.union(certain).union(between))
 
     class_of = classes.select("key", "class").join(components.withColumnRenamed("node", "class"), "class", "left").select(
         "key", F.coalesce("component", "class").alias("component")
