@@ -16,7 +16,7 @@ from tickvault.llm.language_id import fit, identify
 from tickvault.llm.pii_crf import find_personal_data, personal_data
 from tickvault.llm.pii_crf import train as train_field
 from tickvault.llm.piece_sampling import Lattices, _ids, decode_pieces, document_pieces, load_pieces, sample, sample_pieces
-from tickvault.llm.token_store import read_tokens, write_tokens
+from tickvault.llm.token_store import WordEncoder, read_tokens, write_tokens
 
 ODD = [(1, None), (2, ""), (3, " a  b\n\nc "), (4, "Émile 東京 \U0001f600 x"), (5, "word " * 20_000), (6, "same"), (7, "same"), (None, "no id"), (8, "a▁b ▁ c▁")]
 
@@ -86,6 +86,24 @@ def test_token_files(spark, odd, tmp_dir, encoding):
     assert [r.id for r in read_tokens(spark, f"{tmp_dir}/t", 3, 4).collect()] == [3, 4]
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_the_marks_behind_it():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as content:
+        encoder = WordEncoder(content.read())
+    encoder.encode(pa.array(["Harbour harbour, HARBOUR.\nharbour"]), 2)
+    assert set(encoder.known) == {b"harbour", b",", b"."}
+    texts = [
+        "Don't! 'Twas O'NEIL'S, x's.", "<|endoftext|> a<|endoftext|>.", "<|ENDOFTEXT|>, B", "É, ×, ÷. ñ;ß: 3.14,15", "a=\u0338b e\u0301, E\u0301.",
+        "", None, " \t\n", "\x00a\x1c,b", "a,b..c!?d--e_f@g.h", "ΑΣ, \u0130. \u212a!", "東京,x。", "\u00a0A\u2003b,\u00a0c",
+    ]
+    ids, n = encoder.encode(pa.array(texts), 2)
+    expected = [Tokenizer.from_file(file).encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])] == expected
+
+
 def test_personal_data(spark, odd):
     field = train_field()
     text = "é mail a.b@c.org, 10.0.0.256 or 10.0.0.1; +1 (202) 555-0147 card 4000 0012 3456 7899 password=x81kq02mz7 in 2021."

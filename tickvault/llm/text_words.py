@@ -28,8 +28,9 @@ PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 #: Which bytes belong to a word: all but white space, or letters and digits (any non-ASCII byte is one), or all but white space and piece ends.
 WORD_BYTES = {"space": _SPACE, "alnum": _ALNUM, "piece": _SPACE & ~PIECE_ENDS}
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
+#: Each byte with ASCII letters in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 32
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -72,6 +73,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def distinct_runs(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Cut bytes where runs ``start`` (the first at 0): the number of each run and the distinct runs in that order."""
+    if not len(start):
+        return np.zeros(0, np.int64), []
+    offsets = pa.py_buffer(np.append(start, len(data)).astype(np.int64))
+    runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+    return runs.indices.to_numpy(), runs.dictionary.to_pylist()
+
+
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``limit`` bytes (one row at least)."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
@@ -87,7 +97,7 @@ def words(column: pa.Array, kind: str = "space", lower: bool = False, seed: int
     """Cut every text into words and hash them; another seed gives hashes that collide elsewhere, if at all."""
     data, offsets = text_bytes(column)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     n = len(data)
     inside = WORD_BYTES[kind][data]
     cut = np.zeros(n + 1, dtype=bool)

@@ -7,14 +7,18 @@ touching the rest.
 
 A text is cut at ASCII white space before it goes to the tokenizer, and each
 distinct piece is encoded once and remembered.  This gives the ids of the whole
-text for tokenizers that drop white space and never join pieces across it.
+text for tokenizers that drop white space and never join pieces across it.  If
+the tokenizer itself parts words from the marks behind them, or ignores case,
+so does the cut: then far fewer pieces are distinct.
 """
 
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.common import id_and_text, lists, made_once, map_arrow
-from tickvault.llm.text_words import slices, text_bytes
+from tickvault.llm.text_words import LOWER, WORD_BYTES, distinct_runs, slices, text_bytes
 from tickvault.session import scratch_dir
 
 #: Writer settings for each encoding of the ids.
@@ -33,7 +37,11 @@ ENCODINGS = {
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
+#: Words that go to the tokenizer as one text.
+JOINED = 500
+_ALNUM = np.zeros(256, bool)
+_ALNUM[list((string.ascii_letters + string.digits).encode())] = True
 
 
 class WordEncoder:
@@ -44,18 +52,52 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = np.zeros(256, bool)
+        self.marks[[ord(c) for c in string.punctuation if self._parts(c)]] = True
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        # Some vocabularies mark the last piece of each word.
+        self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if self.suffix:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[k for t, k in vocabulary.items() if t.endswith(self.suffix)]] = True
         self._forget()
 
+    def _parts(self, mark: str) -> bool:
+        """Whether a word always ends before this mark; not so for apostrophes and for marks of added tokens."""
+        splitter = self.tokenizer.pre_tokenizer
+        if splitter is None or mark == "'" or any(mark in token for token in self.added):
+            return False
+        return all(splitter.pre_tokenize_str(c + mark + after)[0][1] == (0, 1) for c in "a1é" for after in ("", c, mark))
+
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.int32)
         self.first = np.zeros(1, np.int64)
 
+    def _encode_words(self, words: list[str]) -> list[list[int] | None]:
+        """Encode words of letters in one text, which is faster, and cut its ids where words end; None if that fails."""
+        ids = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        end = (np.flatnonzero(self.ends_word[np.array(ids, np.int64)]) + 1).tolist()
+        if len(end) != len(words) or end[-1] != len(ids):
+            return [None] * len(words)
+        return [ids[a:b] for a, b in zip([0, *end], end)]
+
     def _learn(self, pieces: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)
-        new = [e.ids for e in encoded]
+        texts = [p.decode("utf-8", "replace") for p in pieces]
+        plain = [k for k, t in enumerate(texts) if self.suffix and t.isalpha() and t.isascii()]
+        new = [None] * len(texts)
+        for a in range(0, len(plain), JOINED):
+            some = plain[a : a + JOINED]
+            for k, ids in zip(some, self._encode_words([texts[k] for k in some])):
+                new[k] = ids
+        rest = [k for k, ids in enumerate(new) if ids is None]
+        for k, e in zip(rest, self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)):
+            new[k] = e.ids
         sizes = np.fromiter(map(len, new), np.int64, len(new))
-        flat = np.fromiter((i for ids in new for i in ids), np.int32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(new), np.int32, int(sizes.sum()))
         self.known.update(zip(pieces, range(len(self.first) - 1, len(self.first) - 1 + len(pieces))))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, flat])
@@ -63,21 +105,33 @@ class WordEncoder:
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the number of ids of each text."""
         data, offsets = text_bytes(column)
-        data = data.tobytes()
-        pieces = [data[a:b].split() for a, b in zip(offsets[:-1], offsets[1:])]
+        if self.ignores_case:
+            lower = LOWER[data]
+            content = lower.tobytes()
+            if not any(token.lower().encode() in content for token in self.added):
+                data = lower
+        # A piece is a word with the white space before it, or the marks behind a word and what follows them.
+        inside = WORD_BYTES["space"][data]
+        cut = np.zeros(len(data), bool)
+        letter = _ALNUM[data]
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ without the signs × and ÷
+        cut[1:] = (inside[:-1] & ~inside[1:]) | (letter[:-1] & self.marks[data[1:]])
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        start = np.flatnonzero(cut)
+        code, pieces = distinct_runs(data, start)
+        pieces = [p.strip() for p in pieces]
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = {p for text in pieces for p in text}.difference(self.known)
+        new = set(pieces).difference(self.known)
         if new:
             self._learn(list(new))
-        count = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        get = self.known.__getitem__
-        code = np.fromiter((c for text in pieces for c in map(get, text)), np.int64, int(count.sum()))
+        code = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[code]
+        count = np.diff(np.searchsorted(start, offsets))
         size = self.first[code + 1] - self.first[code]
         before = np.concatenate([[0], np.cumsum(size)])
         word_end = np.cumsum(count)
         n_ids = before[word_end] - before[word_end - count] + 1
-        text = np.repeat(np.arange(len(pieces)), count)
+        text = np.repeat(np.arange(len(count)), count)
         out = np.full(int(n_ids.sum()), end_id, np.int32)
         source = np.arange(before[-1]) + np.repeat(self.first[code] - before[:-1], size)
         out[np.arange(before[-1]) + np.repeat(text, size)] = self.ids[source]
