@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tickvault.llm import jaccard_join
 
 
@@ -42,3 +44,13 @@ def test_edited_copies_are_linked_without_comparing_all_of_them(spark, monkeypat
     found = jaccard_join.group_near_duplicates(spark, docs, shingle_words=3, percent=90).collect()
     assert [r["component"] for r in sorted(found)] == component
     assert compared[-1] < 2 * len(texts)
+
+
+def test_the_driver_lets_go_of_the_bitmap(spark, monkeypatch):
+    made, bitmap_of = [], jaccard_join.bitmap_of
+    monkeypatch.setattr(jaccard_join, "bitmap_of", lambda *args: made.append(bitmap_of(*args)) or made[-1])
+    docs = spark.createDataFrame([(k, "one two three four five six") for k in range(3)] + [(3, "seven eight nine")], "doc_id long, text string")
+    found = jaccard_join.group_near_duplicates(spark, docs).collect()
+    assert {r["id"]: r["component"] for r in found} == {0: 0, 1: 0, 2: 0, 3: 3}
+    with pytest.raises(Exception, match="destroyed"):
+        made[0]._jbroadcast.value()

@@ -12,7 +12,8 @@ def bitmap_of(spark: SparkSession, marks: DataFrame, bits: int):
     place = F.col("mark").bitwiseAND(F.lit((1 << bits) - 1))
     rows = marks.groupBy(F.shiftright(place, 15).alias("page")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits"))
     out = np.zeros(max(1, (1 << bits) // 32768) * 4096, np.uint8)
-    for r in rows.collect():
+    # A few pages at a time, so that the driver holds the bitmap once and not every copy that a collect makes.
+    for r in rows.coalesce(8).toLocalIterator():
         out[r["page"] * 4096 : (r["page"] + 1) * 4096] = np.frombuffer(r["bits"], np.uint8)
     return spark.sparkContext.broadcast(out)
 

@@ -175,7 +175,9 @@ def _candidate_prefixes(spark: SparkSession, classes: DataFrame, texts: DataFram
     counted = f"shingle >= 0 AND shingle < {limit}"  # hashes are unsigned
     entry = F.expr(f"struct(NOT ({counted}) AS rest, IF({counted}, n, 0L) AS n, shingle)")
     kept = candidates(bitmap).join(shared, "shingle").groupBy("key").agg(F.collect_set(entry).alias("kept"))
-    return _prefixes(classes.join(kept, "key"), percent)
+    found = stored(spark, _prefixes(classes.join(kept, "key"), percent), "shingle-prefixes")
+    bitmap.destroy()  # nothing reads it any more, and the driver would keep it
+    return found
 
 
 def _full_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -321,7 +323,7 @@ def group_near_duplicates(
         F.min("id").alias("class"), F.first("size").alias("size"), F.first("n_counted").alias("n_counted")
     )
     with_id = texts.where("id IS NOT NULL")
-    prefixes = stored(spark, _candidate_prefixes(spark, classes, with_id, shingle_words, percent, limit), "shingle-prefixes")
+    prefixes = _candidate_prefixes(spark, classes, with_id, shingle_words, percent, limit)
     sets = stored(
         spark,
         map_arrow(
@@ -330,18 +332,19 @@ def group_near_duplicates(
         ),
         "shingle-sets",
     )
-    links = _links_to_hubs(spark, prefixes, sets, percent)
+    components = smallest_reachable(_links_to_hubs(spark, prefixes, sets, percent))
 
     # What may still link to another component is ordered anew by all of its shingles, which tells texts apart that
     # differ from a common source in many small ways.
-    left = _open_entries(prefixes, smallest_reachable(links), percent).select("a.class").distinct()
+    left = _open_entries(prefixes, components, percent).select("a.class").distinct()
     left_sets = stored(spark, sets.join(left, "class"), "open-sets")
     prefixes = stored(spark, _full_prefixes(left_sets, percent), "open-prefixes")
-    links = links.union(_links_to_hubs(spark, prefixes, left_sets, percent))
-    left = stored(spark, _open_entries(prefixes, smallest_reachable(links), percent), "open-entries")
+    # Each component goes on as a star around its smallest class, which takes fewer rounds than its links did.
+    components = smallest_reachable(components.union(_links_to_hubs(spark, prefixes, left_sets, percent)).toDF("a", "b"))
+    left = stored(spark, _open_entries(prefixes, components, percent), "open-entries")
     certain, pairs = _pairs_by_difference(spark, left, left_sets, percent)
     between = stored(spark, _verified(pairs, left_sets, percent), "links-between")
-    components = smallest_reachable(links.union(certain).union(between))
+    components = smallest_reachable(components.union(certain).union(between).toDF("a", "b"))
 
     class_of = classes.select("key", "class").join(components.withColumnRenamed("node", "class"), "class", "left").select(
         "key", F.coalesce("component", "class").alias("component")
