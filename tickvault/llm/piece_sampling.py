@@ -19,10 +19,8 @@ depend only on the row's key, the sample and the place in the text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.common import lists, made_once, map_arrow
-from tickvault.llm.text_words import combine, mix, slices
+from tickvault.llm.text_words import combine, distinct_runs, mix, slices, text_bytes
 
 SAMPLES = 2
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED = 150_000
-_CHUNK = re.compile("▁*[^▁\n]+|▁+|\n")
+#: Words whose lattices are built at a time, which bounds the memory that this takes.
+LEARNED = 10_000
+_BUCKET_BITS = 20
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for the sign of a blank where a text itself has it; no valid text holds this character.
 _OWN_SIGN = "\udfff"
@@ -95,17 +95,43 @@ class Lattices:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
+        # Hashes by their first bits; the last one stands for no piece and ends every search.
+        self.hashes = np.append(pieces.hashes, np.uint64(2**64 - 1))
+        self.ids, self.log_p = np.append(pieces.ids, -1), np.append(pieces.log_p, 0.0)
+        self.bucket = np.searchsorted(pieces.hashes, np.arange(1 << _BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS))
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
         self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.first = np.zeros(1, np.int64)  # node -> its first edge
         self.piece, self.source, self.target = (np.zeros(0, np.int32) for _ in range(3))
         self.log_q, self.upto = np.zeros(0, np.float32), np.zeros(0, np.float32)
 
-    def learn(self, words: list[str]) -> None:
-        p = self.pieces
+    def _find(self, h: np.ndarray) -> np.ndarray:
+        """The place of the first hash that is not smaller."""
+        place = self.bucket[h >> np.uint64(64 - _BUCKET_BITS)]
+        behind = np.flatnonzero(self.hashes[place] < h)
+        while len(behind):
+            place[behind] += 1
+            behind = behind[self.hashes[place[behind]] < h[behind]]
+        return place
+
+    def learn(self, words: list[bytes]) -> None:
+        new = [self._build(words[a : a + LEARNED]) for a in range(0, len(words), LEARNED)]
+        self.known.update(zip(words, range(len(self.start), len(self.start) + len(words))))
+        node, edge = len(self.first) - 1, len(self.piece)
+        for part in new:
+            for name in ("start", "source", "target"):
+                part[name] += node
+            part["first"] += edge
+            node, edge = node + len(part["first"]), edge + len(part["piece"])
+        for name in list(new[0]):
+            setattr(self, name, np.concatenate([getattr(self, name), *(part.pop(name) for part in new)]))
+
+    def _build(self, runs: list[bytes]) -> dict[str, np.ndarray]:
+        """The arrays of some words, with nodes and edges counted from 0."""
+        p, words = self.pieces, [w.decode().replace("▁", _OWN_SIGN).replace(" ", "▁") for w in runs]
         size = np.fromiter(map(len, words), np.int64, len(words))
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
         word = np.repeat(np.arange(len(words)), size)
@@ -114,10 +140,10 @@ class Lattices:
         here, h, n, found = np.arange(len(chars)), np.zeros(len(chars), np.uint64), 0, []
         while len(here):
             h, n = combine(h, chars[here + n]), n + 1
-            place = np.minimum(np.searchsorted(p.hashes, h), len(p.hashes) - 1)
-            hit = p.hashes[place] == h
-            whole = hit & (p.ids[place] >= 0)
-            found.append((here[whole], np.full(int(whole.sum()), n), p.ids[place[whole]], p.log_p[place[whole]]))
+            place = self._find(h)
+            hit = self.hashes[place] == h
+            whole = hit & (self.ids[place] >= 0)
+            found.append((here[whole], np.full(int(whole.sum()), n), self.ids[place[whole]], self.log_p[place[whole]]))
             if n == 1:  # a character without a piece becomes its bytes; several bytes are stored as -1 - character
                 c = chars[here[~whole]].astype(np.int64)
                 n_bytes = 1 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF)
@@ -141,27 +167,29 @@ class Lattices:
         order = np.argsort(node - np.exp(log_q) * 0.999)
         node, to, piece, log_q = node[order], to[order], piece[order], log_q[order]
         q = np.concatenate([[0], np.cumsum(np.exp(log_q))])
-        base, edges = len(self.first) - 1, len(self.piece)
         first = np.searchsorted(node, np.arange(len(ahead) + 1))
-        self.known.update(zip(words, range(len(self.start), len(self.start) + len(words))))
-        self.start = np.concatenate([self.start, base + np.cumsum(size + 1) - size - 1])
-        self.size = np.concatenate([self.size, size])
-        self.first = np.concatenate([self.first, edges + first[1:]])
-        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
-        join = lambda old, new: np.concatenate([old, new.astype(old.dtype)])
-        self.source, self.target = join(self.source, base + node), join(self.target, base + to)
-        self.log_q, self.upto = join(self.log_q, log_q), join(self.upto, q[1:] - q[first[node]])
+        return {
+            "start": np.cumsum(size + 1) - size - 1, "size": size, "first": first[1:], "piece": piece.astype(np.int32),
+            "source": node.astype(np.int32), "target": to.astype(np.int32), "log_q": log_q.astype(np.float32),
+            "upto": (q[1:] - q[first[node]]).astype(np.float32),
+        }
 
     def words_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts and the number of words in each."""
-        cut = [_CHUNK.findall("▁" + t.replace("▁", _OWN_SIGN).replace(" ", "▁")) if t else [] for t in texts]
+        data, offsets = text_bytes(pa.array([" " + t if t else "" for t in texts], pa.large_string()))
+        blank, line = data == 0x20, data == 0x0A
+        cut = np.zeros(len(data), bool)
+        cut[1:] = (blank[1:] & ~blank[:-1]) | line[1:] | line[:-1]
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        start = np.flatnonzero(cut)
+        code, runs = distinct_runs(data, start)
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = set(chain.from_iterable(cut)).difference(self.known)
+        new = set(runs).difference(self.known)
         if new:
             self.learn(list(new))
-        count = np.fromiter(map(len, cut), np.int64, len(cut))
-        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, int(count.sum())), count
+        number = np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
+        return number[code], np.diff(np.searchsorted(start, offsets))
 
 
 def _uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -204,10 +232,10 @@ def _finish(lat, edge_at, value, seed, begin, branch, taken) -> _Way:
     """Probabilities of a way and the values of those that leave it."""
     place = np.flatnonzero(edge_at >= 0)
     edge = edge_at[place]
-    text = np.searchsorted(begin, place, side="right") - 1
+    start = np.searchsorted(place, begin)
+    text = np.repeat(np.arange(len(begin) - 1), np.diff(start))
     log_q = lat.log_q[edge].astype(float)
     total = np.concatenate([[0.0], np.cumsum(log_q)])
-    start = np.searchsorted(place, begin)
     before = total[:-1] - total[start[text]]
     q = np.exp(log_q)
     at_branch = np.flatnonzero(place == branch[text])
@@ -305,7 +333,7 @@ def _ids(lat: Lattices, way: _Way, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(pieces, k: int, decode: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lat = made_once(Lattices, pieces.value)
+        lat, spelled = made_once(Lattices, pieces.value), pa.array(pieces.value.texts, pa.large_binary())
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 n = len(part)
@@ -332,9 +360,9 @@ def _encode(pieces, k: int, decode: bool = False):
                 )
                 columns = {"id": part.column("id"), "samples": lists(samples, row // k, n)}
                 if decode:
-                    end = np.searchsorted(text, np.arange(n) * k, side="right")
-                    first = [ids[a:b].tolist() for a, b in zip(np.searchsorted(text, np.arange(n) * k), end, strict=True)]
-                    columns["decoded_sha256"] = pa.array([sha256(decode_ids(pieces.value, x).encode()).hexdigest() for x in first])
+                    first = text % k == 0
+                    found = decode_ids(spelled, ids[first], np.searchsorted(text[first], np.arange(n + 1) * k))
+                    columns["decoded_sha256"] = pa.array([sha256(t.encode()).hexdigest() for t in found], pa.string())
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
@@ -360,17 +388,19 @@ def sample_pieces(
     return map_arrow(keyed, _encode(shared, samples, decode), ["id"], added)
 
 
-def decode_ids(pieces: Pieces, ids: list[int]) -> str:
-    """The text that some piece ids spell; the blank that encoding puts first is taken off."""
-    return b"".join(map(pieces.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+def decode_ids(spelled: pa.Array, ids: np.ndarray, at: np.ndarray) -> Iterator[str]:
+    """The texts that piece ids spell, each from one place in ``at`` to the next; the blank that encoding puts first is taken off."""
+    data, offsets = text_bytes(spelled.take(pa.array(ids)))
+    for a, b in zip(offsets[at[:-1]], offsets[at[1:]]):
+        yield data[a:b].tobytes().decode("utf-8", "replace")[1:]
 
 
 def _decode(pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array(pieces.value.texts, pa.large_binary())
         for batch in batches:
             column = batch.column("ids")
-            ids, at = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-            texts = [decode_ids(pieces.value, ids[a:b].tolist()) for a, b in zip(at[:-1], at[1:])]
+            texts = list(decode_ids(spelled, column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()))
             rest = [batch.column(name) for name in batch.schema.names]
             yield pa.RecordBatch.from_arrays([*rest, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 

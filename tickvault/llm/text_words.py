@@ -63,8 +63,9 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and each text's offsets in them."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """The UTF-8 bytes of a string column and each text's offsets in them; binary values (none null) are taken as they are."""
+    if not pa.types.is_large_binary(column.type):
+        column = pc.fill_null(column, "").cast(pa.large_string())
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
