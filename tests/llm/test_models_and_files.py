@@ -59,6 +59,21 @@ def test_segmentations_are_distinct_draws_without_replacement():
         assert abs(n_pair / n - p[a] * p[b] / (1 - p[a])) < 0.015
 
 
+def test_building_many_lattices_takes_bounded_memory():
+    """The words are made up."""
+    import tracemalloc
+
+    rng = random.Random(3)
+    lattices = Lattices(load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    words = [" ".join(["", "".join(rng.choices(["the", "ing", "er", "on"], k=6))]).encode() for _ in range(60_000)]
+    words = sorted(set(words) | {b" %d" % k for k in range(60_000)})
+    tracemalloc.start()
+    lattices.learn(words)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(lattices.known) == len(words) and peak < 2.5 * kept, (kept, peak)
+
+
 def test_pieces_spell_the_text(spark, odd):
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = sample_pieces(spark, odd, pieces, samples=3)

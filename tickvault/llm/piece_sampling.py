@@ -28,11 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import lists, made_once, map_arrow
+from tickvault.llm.common import lists, map_arrow
 from tickvault.llm.text_words import combine, distinct_runs, mix, slices, text_bytes
 
 SAMPLES = 2
-#: Distinct words that a worker remembers before it starts afresh.
+#: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 150_000
 #: Words whose lattices are built at a time, which bounds the memory that this takes.
 LEARNED = 10_000
@@ -333,7 +333,7 @@ def _ids(lat: Lattices, way: _Way, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(pieces, k: int, decode: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lat, spelled = made_once(Lattices, pieces.value), pa.array(pieces.value.texts, pa.large_binary())
+        lat, spelled = Lattices(pieces.value), pa.array(pieces.value.texts, pa.large_binary())
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 n = len(part)
