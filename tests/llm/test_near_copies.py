@@ -54,3 +54,24 @@ def test_the_driver_lets_go_of_the_bitmap(spark, monkeypatch):
     assert {r["id"]: r["component"] for r in found} == {0: 0, 1: 0, 2: 0, 3: 3}
     with pytest.raises(Exception, match="destroyed"):
         made[0]._jbroadcast.value()
+
+
+def test_classes_of_a_large_group_are_told_apart_by_their_differences(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(edited_copies())], "doc_id long, text string")
+    find = lambda: sorted(jaccard_join.group_near_duplicates(spark, docs, shingle_words=3, percent=90).collect())
+    by_sketch = find()
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 1)
+    assert find() == by_sketch
+
+
+def test_small_groups_are_not_described_by_their_differences(spark, monkeypatch):
+    described, by_difference = [], jaccard_join._pairs_by_difference
+
+    def counting(spark, entries, sets, percent):
+        described.append(entries.count())
+        return by_difference(spark, entries, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "_pairs_by_difference", counting)
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(edited_copies())], "doc_id long, text string")
+    jaccard_join.group_near_duplicates(spark, docs, shingle_words=3, percent=90).collect()
+    assert described == [0]

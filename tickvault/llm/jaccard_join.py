@@ -17,7 +17,9 @@ takes a place in the prefix but is not stored.
 
 Copies of one text can be many.  So the groups of a shingle are first compared
 with one hub, the group whose sets have the fewest rare shingles.  What that
-links is one component; further pairs are formed only between components.
+links is one component; further pairs are formed only between components, and
+only those are compared in full whose sketches, a few hundred bytes for each
+set, leave room for the threshold.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ from tickvault.operators.components import smallest_reachable
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 SHARED_BITS = 28  # a bitmap of 32 MB
+#: Classes with a common prefix shingle that are compared pair by pair, by their sketches; more are told apart by their differences.
+SMALL_GROUP = 1000
+_SKETCH_LONGS = 32
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +127,21 @@ def _full_sets(size: int):
     return run
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, the parity of its number of shingles at every remainder: two sketches differ in no more bits than their sets do."""
+    bits = 64 * _SKETCH_LONGS
+    for batch in batches:
+        shingles = batch.column("shingles")
+        owner = np.repeat(np.arange(len(batch)), np.diff(shingles.offsets.to_numpy()))
+        place, count = np.unique(owner * bits + (shingles.flatten().to_numpy(zero_copy_only=False) & (bits - 1)), return_counts=True)
+        odd = np.zeros(len(batch) * bits, bool)
+        odd[place[count % 2 == 1]] = True
+        sketch = pa.array(np.packbits(odd).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("class"), lists(sketch, np.repeat(np.arange(len(batch)), _SKETCH_LONGS), len(batch))], ["class", "sketch"]
+        )
+
+
 def _cut_prefixes(percent: int):
     """Order the shared shingles of each class and keep those whose place lies in its prefix."""
 
@@ -249,6 +269,21 @@ def _open_entries(prefixes: DataFrame, components: DataFrame, percent: int) -> D
     )
 
 
+def _pairs_by_sketch(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs still to be compared among the classes that share a prefix shingle but no component: all whose sketches leave room."""
+    sketches = map_arrow(sets, _sketches, ["class"], "sketch array<bigint>")
+    left = entries.select("shingle", "a.*").join(sketches, "class").select(
+        "shingle", F.struct("class", "component", "size", "place", "sketch").alias("a")
+    )
+    apart = " + ".join(f"bit_count(a.sketch[{k}] ^ b.sketch[{k}])" for k in range(_SKETCH_LONGS))
+    return (
+        left.join(left.withColumnRenamed("a", "b"), "shingle")
+        .where((F.col("a.component") < F.col("b.component")) & _may_link(percent))
+        .where(f"{100 + percent} * ({apart}) <= {100 - percent} * (a.size + b.size)")
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
+    )
+
+
 def _pairs_by_difference(spark: SparkSession, entries: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Certain links and pairs still to be compared among the classes that share a prefix shingle but no component.
 
@@ -342,7 +377,10 @@ def group_near_duplicates(
     # Each component goes on as a star around its smallest class, which takes fewer rounds than its links did.
     components = smallest_reachable(components.union(_links_to_hubs(spark, prefixes, left_sets, percent)).toDF("a", "b"))
     left = stored(spark, _open_entries(prefixes, components, percent), "open-entries")
-    certain, pairs = _pairs_by_difference(spark, left, left_sets, percent)
+    groups = left.groupBy("shingle").agg(F.count("*").alias("n"))
+    small, large = (left.join(groups.where(f"n {sign} {SMALL_GROUP}"), "shingle").drop("n") for sign in ("<=", ">"))
+    certain, pairs = _pairs_by_difference(spark, large, left_sets, percent)
+    pairs = pairs.union(_pairs_by_sketch(small, left_sets, percent)).distinct()
     between = stored(spark, _verified(pairs, left_sets, percent), "links-between")
     components = smallest_reachable(components.union(certain).union(between).toDF("a", "b"))
 
