@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import stored
+from tickvault.llm import substring_dedup
+from tickvault.llm.bitmaps import bitmap_of
+from tickvault.llm.common import map_arrow, stored
 
 
 def shuffle_files(spark):
@@ -19,3 +21,15 @@ def test_a_stored_frame_leaves_no_shuffle_files(spark):
     assert found.count() == 700 and found.agg(F.sum("count")).first()[0] == 5000
     rest = {name.split("_")[1] for name in shuffle_files(spark) - before}
     assert len(rest) <= 2  # of the two counts above
+
+
+def test_only_anchors_that_texts_share_are_moved_with_their_places(spark):
+    own = [" ".join(f"w{k}x{n}" for n in range(200)) for k in range(20)]
+    passage = " ".join(f"common{n}" for n in range(60))
+    docs = spark.createDataFrame([(k, f"{t} {passage}" if k < 2 else t) for k, t in enumerate(own)], "id long, text string")
+    counted = map_arrow(docs, substring_dedup._distinct_anchors, [], "anchor bigint").groupBy("anchor").count().where("count > 1")
+    shared = bitmap_of(spark, counted.select(F.col("anchor").alias("mark")), substring_dedup.SHARED_BITS)
+    moved = map_arrow(docs, substring_dedup._shared_anchors(shared), ["id"], "anchor bigint, at int").collect()
+    assert {r["id"] for r in moved} == {0, 1} and all(r["at"] >= 200 for r in moved)
+    found = substring_dedup.find_repeats(spark, docs, id_col="id").collect()
+    assert [(r["id"], sorted(r["repeated"])) for r in found] == [(1, list(range(200, 211)))]

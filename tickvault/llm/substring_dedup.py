@@ -7,9 +7,10 @@ cover is a difference cover: for any two positions there is a shift below the
 period that takes both into it.  Hence two equal windows always share an
 anchor at the same place in both.
 
-Only texts that hold a shared anchor go on, and only their windows around such
-anchors are compared word for word (by hash); each is looked up in the
-document with the smallest id that has it.  Later copies of a whole text are
+Anchors are counted first; only those that several texts have, by a bitmap, are
+moved with their places.  Only texts that hold a shared anchor go on, and only
+their windows around such anchors are compared word for word (by hash); each is
+looked up in the document with the smallest id that has it.  Later copies of a whole text are
 settled beforehand, since their first copy holds all their windows.
 """
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.llm.bitmaps import bitmap_of, marked
 from tickvault.llm.common import id_and_text, map_arrow, stored
 from tickvault.llm.text_words import Words, slices, window_hashes, window_starts, words
 
@@ -30,6 +32,9 @@ PERIOD = 31
 #: A perfect difference set: every remainder modulo 31 is the difference of two of these.
 COVER = (1, 5, 11, 24, 25, 27)
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
+#: Bits of an anchor's hash.  Two anchors that collide only add windows to compare.
+ANCHOR_BITS = 40
+SHARED_BITS = 28  # a bitmap of 32 MB
 
 _IS_COVER = np.isin(np.arange(PERIOD), COVER)
 
@@ -40,21 +45,44 @@ def _place(w: Words, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text, position - w.first[text]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and hash of every anchor."""
+    w = words(column)
+    inside = np.arange(len(w.hashes)) - np.repeat(w.first[:-1], np.diff(w.first))
+    position = np.flatnonzero(window_starts(w.first, ANCHOR_WORDS, len(w.hashes)) & _IS_COVER[inside % PERIOD])
+    hashes = window_hashes(w.hashes, ANCHOR_WORDS)[position] & np.uint64((1 << ANCHOR_BITS) - 1)
+    return _place(w, position)[0], inside[position], hashes
+
+
+def _distinct_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's anchors, every one once."""
     for batch in batches:
         for part in slices(batch, "text"):
-            w = words(part.column("text"))
-            inside = np.arange(len(w.hashes)) - np.repeat(w.first[:-1], np.diff(w.first))
-            position = np.flatnonzero(window_starts(w.first, ANCHOR_WORDS, len(w.hashes)) & _IS_COVER[inside % PERIOD])
-            text, _ = _place(w, position)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("id").take(pa.array(text)),
-                    pa.array(window_hashes(w.hashes, ANCHOR_WORDS)[position].view(np.int64)),
-                    pa.array(inside[position].astype(np.int32)),
-                ],
-                ["id", "anchor", "at"],
-            )
+            text, _, hashes = _anchors_of(part.column("text"))
+            order = np.lexsort((hashes, text))
+            text, hashes = text[order], hashes[order]
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64))], ["anchor"])
+
+
+def _shared_anchors(shared):
+    """Anchors in a bitmap of those that several texts have, with their places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                text, inside, hashes = _anchors_of(part.column("text"))
+                take = marked(shared.value, hashes, SHARED_BITS)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("id").take(pa.array(text[take])), pa.array(hashes[take].view(np.int64)),
+                        pa.array(inside[take].astype(np.int32)),
+                    ],
+                    ["id", "anchor", "at"],
+                )
+
+    return run
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +153,14 @@ def find_repeats(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id"
     which windows start that also start in a document with a smaller id.  Texts without such windows are absent.
     """
     texts = id_and_text(docs, id_col, text_col).where("id IS NOT NULL")
-    anchors = map_arrow(texts, _anchors, ["id"], "anchor bigint, at int")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+    shared = stored(
+        spark,
+        map_arrow(texts, _distinct_anchors, [], "anchor bigint").groupBy("anchor").agg(F.count("*").alias("n"))
+        .where("n > 1").select("anchor"),
+        "shared-anchors",
+    )
+    bitmap = bitmap_of(spark, shared.select(F.col("anchor").alias("mark")), SHARED_BITS)
+    anchors = map_arrow(texts, _shared_anchors(bitmap), ["id"], "anchor bigint, at int")
     places = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("at").alias("anchors"))
     copies = _later_copies(texts).distinct().withColumn("is_copy", F.lit(True))
     candidates = stored(
@@ -135,6 +169,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id"
         .select("id", "text", "anchors", F.coalesce("is_copy", F.lit(False)).alias("is_copy")),
         "repeat-candidates",
     )
+    bitmap.destroy()  # nothing reads it any more, and the driver would keep it
     windows = map_arrow(
         candidates.where("NOT is_copy").select("id", "text", "anchors"), _windows, ["id"], "window bigint, at int"
     )
