@@ -80,7 +80,10 @@ def distinct_runs(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, list
         return np.zeros(0, np.int64), []
     offsets = pa.py_buffer(np.append(start, len(data)).astype(np.int64))
     runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
-    return runs.indices.to_numpy(), runs.dictionary.to_pylist()
+    # Cutting the bytes here is many times faster than turning each Arrow value into a Python one.
+    values, offsets = text_bytes(runs.dictionary)
+    content, offsets = values.tobytes(), offsets.tolist()
+    return runs.indices.to_numpy(), [content[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
