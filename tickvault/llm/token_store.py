@@ -77,24 +77,24 @@ class WordEncoder:
         self.ids = np.zeros(0, np.int32)
         self.first = np.zeros(1, np.int64)
 
-    def _encode_words(self, words: list[str]) -> list[list[int] | None]:
+    def _encode_words(self, words: list[bytes]) -> list[list[int] | None]:
         """Encode words of letters in one text, which is faster, and cut its ids where words end; None if that fails."""
-        ids = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ids = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids
         end = (np.flatnonzero(self.ends_word[np.array(ids, np.int64)]) + 1).tolist()
         if len(end) != len(words) or end[-1] != len(ids):
             return [None] * len(words)
         return [ids[a:b] for a, b in zip([0, *end], end)]
 
     def _learn(self, pieces: list[bytes]) -> None:
-        texts = [p.decode("utf-8", "replace") for p in pieces]
-        plain = [k for k, t in enumerate(texts) if self.suffix and t.isalpha() and t.isascii()]
-        new = [None] * len(texts)
+        plain = [k for k, p in enumerate(pieces) if self.suffix and p.isalpha()]  # of bytes, so ASCII letters only
+        new = [None] * len(pieces)
         for a in range(0, len(plain), JOINED):
             some = plain[a : a + JOINED]
-            for k, ids in zip(some, self._encode_words([texts[k] for k in some])):
+            for k, ids in zip(some, self._encode_words([pieces[k] for k in some])):
                 new[k] = ids
         rest = [k for k, ids in enumerate(new) if ids is None]
-        for k, e in zip(rest, self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False)):
+        texts = [pieces[k].decode("utf-8", "replace") for k in rest]
+        for k, e in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             new[k] = e.ids
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         flat = np.fromiter(chain.from_iterable(new), np.int32, int(sizes.sum()))
