@@ -33,9 +33,11 @@ from tickvault.llm.text_words import combine, distinct_runs, mix, slices, text_b
 
 SAMPLES = 2
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 60_000
 #: Words whose lattices are built at a time, which bounds the memory that this takes.
-LEARNED = 10_000
+LEARNED = 4_000
+#: Bytes of text that are cut at a time; the arrays for them take many times as much.
+SLICE_BYTES = 1 << 19
 _BUCKET_BITS = 20
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for the sign of a blank where a text itself has it; no valid text holds this character.
@@ -331,39 +333,44 @@ def _ids(lat: Lattices, way: _Way, n: int) -> tuple[np.ndarray, np.ndarray]:
     return piece, text
 
 
+def _sampled(lat: Lattices, part: pa.RecordBatch, k: int, spelled: pa.Array | None) -> pa.RecordBatch:
+    """The samples of some texts, decoded too if the texts of all pieces are given."""
+    n = len(part)
+    keys = part.column("key").to_numpy(zero_copy_only=False)
+    ways, next_value, _ = sample(lat, part.column("text").to_pylist(), keys, k)
+    ids, text, row, log_p, inclusion = [], [], [], [], []
+    for m, way in enumerate(ways):
+        piece, owner = _ids(lat, way, n)
+        there = np.flatnonzero(np.isfinite(way.value))
+        ids.append(piece)
+        text.append(owner * k + m)
+        row.append(there * k + m)
+        log_p.append(way.log_p[there])
+        with np.errstate(over="ignore"):
+            inclusion.append(-np.expm1(-np.exp(way.log_p[there] - next_value[there])))
+    order = np.argsort(np.concatenate(row))
+    row, log_p, inclusion = (np.concatenate(x)[order] for x in (row, log_p, inclusion))
+    order = np.argsort(np.concatenate(text), kind="stable")
+    ids, text = np.concatenate(ids)[order], np.concatenate(text)[order]
+    offsets = np.append(np.searchsorted(text, row), len(ids)).astype(np.int32)
+    samples = pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(log_p), pa.array(inclusion)],
+        ["ids", "log_p", "inclusion"],
+    )
+    columns = {"id": part.column("id"), "samples": lists(samples, row // k, n)}
+    if spelled is not None:
+        first = text % k == 0
+        found = decode_ids(spelled, ids[first], np.searchsorted(text[first], np.arange(n + 1) * k))
+        columns["decoded_sha256"] = pa.array([sha256(t.encode()).hexdigest() for t in found], pa.string())
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
 def _encode(pieces, k: int, decode: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lat, spelled = Lattices(pieces.value), pa.array(pieces.value.texts, pa.large_binary())
+        lat, spelled = Lattices(pieces.value), pa.array(pieces.value.texts, pa.large_binary()) if decode else None
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                n = len(part)
-                keys = part.column("key").to_numpy(zero_copy_only=False)
-                ways, next_value, _ = sample(lat, part.column("text").to_pylist(), keys, k)
-                ids, text, row, log_p, inclusion = [], [], [], [], []
-                for m, way in enumerate(ways):
-                    piece, owner = _ids(lat, way, n)
-                    there = np.flatnonzero(np.isfinite(way.value))
-                    ids.append(piece)
-                    text.append(owner * k + m)
-                    row.append(there * k + m)
-                    log_p.append(way.log_p[there])
-                    with np.errstate(over="ignore"):
-                        inclusion.append(-np.expm1(-np.exp(way.log_p[there] - next_value[there])))
-                order = np.argsort(np.concatenate(row))
-                row, log_p, inclusion = (np.concatenate(x)[order] for x in (row, log_p, inclusion))
-                order = np.argsort(np.concatenate(text), kind="stable")
-                ids, text = np.concatenate(ids)[order], np.concatenate(text)[order]
-                offsets = np.append(np.searchsorted(text, row), len(ids)).astype(np.int32)
-                samples = pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(log_p), pa.array(inclusion)],
-                    ["ids", "log_p", "inclusion"],
-                )
-                columns = {"id": part.column("id"), "samples": lists(samples, row // k, n)}
-                if decode:
-                    first = text % k == 0
-                    found = decode_ids(spelled, ids[first], np.searchsorted(text[first], np.arange(n + 1) * k))
-                    columns["decoded_sha256"] = pa.array([sha256(t.encode()).hexdigest() for t in found], pa.string())
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            for part in slices(batch, "text", SLICE_BYTES):
+                yield _sampled(lat, part, k, spelled)  # in a function of its own, whose arrays are gone before the next part
 
     return run
 
